@@ -34,3 +34,13 @@ def wall_clock_literal(value: dt.datetime) -> Column:
     """A TIMESTAMP_NTZ literal holding the UTC wall-clock time of ``value``."""
     text = as_utc(value).strftime("%Y-%m-%d %H:%M:%S.%f")
     return F.lit(text).cast("timestamp_ntz")
+
+
+def ntz_as_utc(ts_ntz: Column, session_tz: str) -> Column:
+    """A wall-clock timestamp (no zone) read as UTC, as an instant comparable with TIMESTAMP."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(session_tz), ts_ntz).cast("timestamp")
+
+
+def instant_as_utc_ntz(ts: Column, session_tz: str) -> Column:
+    """The UTC wall-clock time of an instant, without zone."""
+    return F.convert_timezone(F.lit(session_tz), F.lit("UTC"), ts.cast("timestamp_ntz"))
