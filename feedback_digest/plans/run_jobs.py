@@ -96,11 +96,8 @@ def summarize_products(spark: SparkSession, reviews_folder: str, products: DataF
         written = runs.verify_written(table, products, day)
         outcomes = runs.product_outcomes(products, sizes, priced, written)
         outcomes = _materialise(spark, outcomes, os.path.join(work_dir, "outcomes"))
-        appended = table.filter(
-            (F.col("summary_date") == F.lit(day)) & (F.col("created_at") == rows.select(
-                "created_at").limit(1).scalar())
-        ) if False else table.join(rows.select("sku", "summary_date", "created_at"),
-                                   ["sku", "summary_date", "created_at"], "left_semi")
+        appended = table.join(rows.select("sku", "summary_date", "created_at"),
+                              ["sku", "summary_date", "created_at"], "left_semi")
         return RunResult(appended, rejected, outcomes, runs.run_totals(outcomes), False)
     finally:
         if outcomes is None:
@@ -254,3 +251,53 @@ def resume_plan(spark: SparkSession, folder: str, summaries: DataFrame, run_id:
 def resume_stopped_run(spark: SparkSession, folder: str) -> DataFrame:
     history = tables.read_summary_history(spark, folder)
     return resume_plan(spark, folder, history, RUN_0131, dt.date(2024, 1, 31))
+
+
+EXTRACTIVE_MODEL = "extractive"
+
+
+def extractive_run(spark: SparkSession, folder: str, products: DataFrame, run_time: dt.datetime,
+                   run_id: str, summaries_path: str, audit_path: str) -> RunResult:
+    """The run without a model: every analysis field comes from text statistics of the sample.
+
+    Term statistics are taken over the whole catalogue's digests (a term's rarity is judged against
+    every product), and the summary rows are then restricted to the listed products."""
+    from feedback_digest.operators import extractive
+    from feedback_digest.plans.text_jobs import digest_sample
+
+    ds = digest_sample(spark, folder)
+    fields = extractive.analysis_fields(ds.digests, ds.sample,
+                                        tables.read_stop_terms(spark, folder))
+    listed_digests = ds.digests.join(products, "sku", "left_semi")
+    priced = fields.withColumn("status", F.lit("ok")).withColumn(
+        "model", F.lit(EXTRACTIVE_MODEL)).withColumn("cost", F.lit(0.0))
+    rows = runs.summary_rows(listed_digests, priced, run_time)
+    rejected = runs.append_summaries(rows, summaries_path)
+    table = runs.read_summaries(spark, summaries_path)
+    day = runs.run_date(run_time)
+    written = runs.verify_written(table, products, day)
+    sample = listed_sample(spark, folder, products)
+    sizes = sample.groupBy("sku").agg(F.count(F.lit(1)).alias("sample_size"))
+    outcomes = runs.product_outcomes(products, sizes, priced.select("sku", "status", "cost"),
+                                     written)
+    audit_ok = runs.write_run_audit(outcomes, audit_path, run_id)
+    appended = table.join(rows.select("sku", "summary_date", "created_at"),
+                          ["sku", "summary_date", "created_at"], "left_semi")
+    return RunResult(appended, rejected, outcomes, runs.run_totals(outcomes), audit_ok)
+
+
+def extractive_summary_run(spark: SparkSession, folder: str,
+                           run_time: dt.datetime = RUN_TIME_0131) -> DataFrame:
+    """Summary rows appended by a model-free run of 2024-01-31 into a fresh work folder."""
+    work = session.new_work_dir(spark, "extractive-run")
+    run_id = "run-" + runs.run_date(run_time).isoformat()
+    result = extractive_run(spark, folder, listed(spark, folder), run_time, run_id,
+                            os.path.join(work, "summaries"), os.path.join(work, "audit"))
+    return result.summaries
+
+
+def load_product_list(spark: SparkSession, folder: str, default_sku: str | None = None) -> DataFrame:
+    """Kept lines of the product-list file as (line_no, sku), in file order."""
+    lines = product_list.read_product_lines(spark, tables.table_path(folder, "product_list"),
+                                            default_sku)
+    return product_list.parse_product_lines(lines)
