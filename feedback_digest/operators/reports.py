@@ -315,6 +315,7 @@ def bernoulli_sample(current: DataFrame, fraction: float = 0.01, seed: int = 17)
 
     The draw is a hash of the review id and the seed, so it does not depend on partitioning or row
     order, and the same seed always keeps the same reviews."""
-    unit = (F.xxhash64(F.col("review_id"), F.lit(seed)) & F.lit(0x7FFFFFFFFFFFFFFF)).cast(
-        "double") / F.lit(float(2 ** 63))
+    # The top 53 bits of the 64-bit hash, scaled to a uniform draw in [0, 1).
+    unit = F.shiftrightunsigned(F.xxhash64(F.col("review_id"), F.lit(seed)), 11).cast(
+        "double") / F.lit(float(2 ** 53))
     return current.filter(unit < fraction).select(*REVIEW_COLUMNS)
