@@ -46,8 +46,21 @@ sample AS (
 kept AS (SELECT * FROM sample WHERE recency_rank <= quota)"""
 
 
+STOP_CTE = "stop AS (SELECT DISTINCT lower(term) AS term FROM stop_terms)"
+
+# Distinct letter runs of at least four letters of the NFC-normalised, lower-cased comment.
+TERMS_EXPR = ("list_distinct(list_filter(regexp_extract_all(lower(nfc_normalize(comment)), "
+              "'\\p{L}+'), lambda x: length(x) >= 4))")
+
+# NFC, lower case, white-space runs made one space, trimmed.
+NORMAL_FORM_EXPR = ("regexp_replace(regexp_replace(lower(nfc_normalize(comment)), '{{space}}+', ' ', "
+                    "'g'), '^ | $', '', 'g')")
+
+
 def load(name: str) -> str:
     text = (_HERE / f"{name}.sql").read_text(encoding="utf-8")
+    text = (text.replace("{{stop}}", STOP_CTE).replace("{{terms}}", TERMS_EXPR)
+            .replace("{{normal_form}}", NORMAL_FORM_EXPR))
     return (text.replace("{{current_reviews}}", CURRENT_REVIEWS_CTE)
             .replace("{{proportional_sample}}", PROPORTIONAL_SAMPLE_CTE)
             .replace("{{space}}", UNICODE_SPACE_CLASS.replace("\\\\", "\\")))
