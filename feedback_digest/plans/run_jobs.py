@@ -82,7 +82,10 @@ def summarize_products(spark: SparkSession, reviews_folder: str, products: DataF
     outcomes = None
     audit_ok = False
     try:
-        sample = listed_sample(spark, reviews_folder, products)
+        # Written once: the digests and the per-product sizes are separate actions, and each
+        # would otherwise rescan and reshuffle the whole feed.
+        sample = _materialise(spark, listed_sample(spark, reviews_folder, products),
+                              os.path.join(work_dir, "sample"))
         sizes = sample.groupBy("sku").agg(F.count(F.lit(1)).alias("sample_size"))
         digest_rows = run_digests(sample)
         reqs = model_requests(digest_rows)
@@ -257,29 +260,33 @@ EXTRACTIVE_MODEL = "extractive"
 
 
 def extractive_run(spark: SparkSession, folder: str, products: DataFrame, run_time: dt.datetime,
-                   run_id: str, summaries_path: str, audit_path: str) -> RunResult:
+                   run_id: str, summaries_path: str, audit_path: str, work_dir: str) -> RunResult:
     """The run without a model: every analysis field comes from text statistics of the sample.
 
     Term statistics are taken over the whole catalogue's digests (a term's rarity is judged against
-    every product), and the summary rows are then restricted to the listed products."""
+    every product), and the summary rows are then restricted to the listed products. The sample
+    and the analysis fields are written under ``work_dir`` once; the append, the audit and the
+    read-back are separate actions that would otherwise each recompute them from the feed."""
     from feedback_digest.operators import extractive
-    from feedback_digest.plans.text_jobs import digest_sample
 
-    ds = digest_sample(spark, folder)
-    fields = extractive.analysis_fields(ds.digests, ds.sample,
+    sample = _materialise(spark, sampling.proportional_sample(eligible_reviews(spark, folder)),
+                          os.path.join(work_dir, "sample"))
+    sizes = sample.groupBy("sku").agg(F.count(F.lit(1)).alias("sample_size"))
+    supported = sizes.filter(F.col("sample_size") >= DEFAULTS.minimum_sample).select("sku")
+    digest_rows = digests.digests_from_sample(sample)
+    fields = extractive.analysis_fields(digest_rows, sample.join(supported, "sku", "left_semi"),
                                         tables.read_stop_terms(spark, folder))
-    listed_digests = ds.digests.join(products, "sku", "left_semi")
+    fields = _materialise(spark, fields, os.path.join(work_dir, "fields"))
     priced = fields.withColumn("status", F.lit("ok")).withColumn(
         "model", F.lit(EXTRACTIVE_MODEL)).withColumn("cost", F.lit(0.0))
-    rows = runs.summary_rows(listed_digests, priced, run_time)
+    rows = runs.summary_rows(digest_rows.join(products, "sku", "left_semi"), priced, run_time)
+    rows = _materialise(spark, rows, os.path.join(work_dir, "rows"))
     rejected = runs.append_summaries(rows, summaries_path)
     table = runs.read_summaries(spark, summaries_path)
     day = runs.run_date(run_time)
     written = runs.verify_written(table, products, day)
-    sample = listed_sample(spark, folder, products)
-    sizes = sample.groupBy("sku").agg(F.count(F.lit(1)).alias("sample_size"))
-    outcomes = runs.product_outcomes(products, sizes, priced.select("sku", "status", "cost"),
-                                     written)
+    outcomes = runs.product_outcomes(products, sizes.join(products, "sku", "left_semi"),
+                                     priced.select("sku", "status", "cost"), written)
     audit_ok = runs.write_run_audit(outcomes, audit_path, run_id)
     appended = table.join(rows.select("sku", "summary_date", "created_at"),
                           ["sku", "summary_date", "created_at"], "left_semi")
@@ -292,7 +299,7 @@ def extractive_summary_run(spark: SparkSession, folder: str,
     work = session.new_work_dir(spark, "extractive-run")
     run_id = "run-" + runs.run_date(run_time).isoformat()
     result = extractive_run(spark, folder, listed(spark, folder), run_time, run_id,
-                            os.path.join(work, "summaries"), os.path.join(work, "audit"))
+                            os.path.join(work, "summaries"), os.path.join(work, "audit"), work)
     return result.summaries
 
 
