@@ -42,6 +42,18 @@ def current_reviews(reviews: DataFrame) -> DataFrame:
     )
 
 
+def versions_of_product(reviews: DataFrame, sku: str) -> DataFrame:
+    """Every version of the reviews that name ``sku`` in at least one version.
+
+    The current version of a review can only be of ``sku`` if one of its versions is, so this
+    keeps exactly the rows :func:`current_reviews` needs to answer for one product. The id list is
+    found from a pushed-down scan of two columns; for an ordinary product it is small enough for
+    the planner to broadcast, and only that product's rows reach the version window's shuffle.
+    """
+    ids = reviews.filter(F.col("sku") == F.lit(sku)).select("review_id").distinct()
+    return reviews.join(ids, "review_id", "left_semi")
+
+
 def latest_versions(reviews: DataFrame) -> DataFrame:
     """Current version of every review plus ``versions``, its number of distinct rows."""
     distinct_rows = reviews.select(*REVIEW_COLUMNS).distinct()

@@ -24,7 +24,10 @@ def eligible_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_digests(spark: SparkSession, folder: str, sku=None) -> DataFrame:
     """One digest per product from the proportional sample; optionally one named product."""
-    eligible = sampling.for_product(eligible_reviews(spark, folder), sku)
+    raw = tables.read_reviews(spark, folder)
+    if sku is not None and sku != "":
+        raw = reviews.versions_of_product(raw, sku)
+    eligible = sampling.for_product(reviews.commented(reviews.current_reviews(raw)), sku)
     return digests.digests_from_sample(sampling.proportional_sample(eligible))
 
 
