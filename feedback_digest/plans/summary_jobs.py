@@ -42,6 +42,11 @@ def rating_drift_between_summaries(spark: SparkSession, folder: str) -> DataFram
     return summary_ops.rating_drift(summary_ops.stored_rows(_history(spark, folder)))
 
 
+def summary_theme_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Change of each product's key themes between consecutive stored summaries."""
+    return summary_ops.theme_drift(summary_ops.stored_rows(_history(spark, folder)))
+
+
 def sentiment_estimate_check(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated star counts of each latest summary against the exact counts of today's sample."""
     est = summary_ops.sentiment_estimates(summary_ops.latest_per_product(_history(spark, folder)))
