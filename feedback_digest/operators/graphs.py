@@ -61,10 +61,11 @@ def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """(node, component) for every node of the undirected graph ``edges`` (``src``, ``dst``,
     both bigint and non-NULL); ``component`` is the smallest node of its component."""
     session.checkpoint_root(edges.sparkSession)
-    current = edges.select(F.col(src).cast("long").alias("u"), F.col(dst).cast("long").alias("v"))
+    current = edges.select(F.col(src).cast("long").alias("u"),
+                           F.col(dst).cast("long").alias("v")).checkpoint()
     nodes = current.select(F.col("u").alias("node")).union(current.select(F.col("v").alias("node"))) \
         .distinct()
-    current = current.filter(F.col("u") != F.col("v")).checkpoint()
+    current = current.filter(F.col("u") != F.col("v"))
     for _ in range(MAX_ROUNDS):
         current = _small_star(_large_star(current)).checkpoint()
         if _is_star_forest(current):
