@@ -33,6 +33,7 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
         *([F.coalesce(F.sum("_range_total").over(earlier), F.lit(0)).alias("_total_before")]
           if running_sum_of is not None else []),
     )
+    # One row per range partition: bounded by the shuffle partition count, not by the data.
     out = ranked.join(F.broadcast(offsets), "_range").withColumn(
         rank_col, (F.col("_rows_before") + F.col("_pos")).cast("long")
     )
