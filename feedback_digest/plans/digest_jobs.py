@@ -6,10 +6,12 @@ Each job takes a Spark session and the folder holding the tables and returns a D
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedback_digest import session
 from feedback_digest.operators import digests, reviews, sampling
 from feedback_digest.sources import tables
 from feedback_digest.settings import DEFAULTS
@@ -22,7 +24,15 @@ def eligible_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return reviews.commented(reviews.current_reviews(tables.read_reviews(spark, folder)))
 
 
-def review_digests(spark: SparkSession, folder: str, sku=None) -> DataFrame:
+def review_digests(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """One digest per product from the proportional sample, written as a table at ``path`` (a
+    fresh folder under the session's checkpoint folder when none is given) and read back."""
+    if path is None:
+        path = os.path.join(session.new_work_dir(spark, "digests"), "digests")
+    return tables.write_table(digests_for(spark, folder), path)
+
+
+def digests_for(spark: SparkSession, folder: str, sku=None) -> DataFrame:
     """One digest per product from the proportional sample; optionally one named product."""
     raw = tables.read_reviews(spark, folder)
     if sku is not None and sku != "":
@@ -34,7 +44,7 @@ def review_digests(spark: SparkSession, folder: str, sku=None) -> DataFrame:
 def single_product_digest(spark: SparkSession, folder: str,
                           sku="NOVA-GELDOUCHEAMANDE-250ML") -> DataFrame:
     """The digest of one product, compared exactly as data; NULL or '' gives all digests."""
-    return review_digests(spark, folder, sku)
+    return digests_for(spark, folder, sku)
 
 
 def proportional_sample(spark: SparkSession, folder: str) -> DataFrame:

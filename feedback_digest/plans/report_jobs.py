@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedback_digest import session
 from feedback_digest.functions.time import session_time_zone
 from feedback_digest.operators import reports, reviews
 from feedback_digest.sources import tables
@@ -96,8 +99,16 @@ def scan_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return reviews.flag_issues(tables.read_reviews(spark, folder), session_time_zone(spark))
 
 
-def review_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
-    return reviews.latest_versions(tables.read_reviews(spark, folder))
+def review_latest_versions(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """The current version of every review, written as a table keyed by ``review_id`` at ``path``
+    (a fresh folder under the session's checkpoint folder when none is given) and read back.
+
+    The version window already hash-partitions the rows by ``review_id``; each file is written
+    sorted on it, so the table is clustered by key without another shuffle."""
+    if path is None:
+        path = os.path.join(session.new_work_dir(spark, "latest-versions"), "reviews")
+    current = reviews.latest_versions(tables.read_reviews(spark, folder))
+    return tables.write_table(current, path, sort_within=["review_id"])
 
 
 def write_quarantine(flagged: DataFrame, path: str) -> int:

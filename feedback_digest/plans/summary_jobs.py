@@ -121,7 +121,7 @@ def late_reviews_missed(spark: SparkSession, folder: str) -> DataFrame:
 
 def unlisted_reviewed_products(spark: SparkSession, folder: str) -> DataFrame:
     """Digest products missing from the product list (codes compared exactly)."""
-    digests = digest_jobs.review_digests(spark, folder).select("sku", "total_reviews")
+    digests = digest_jobs.digests_for(spark, folder).select("sku", "total_reviews")
     unlisted = digests.join(listed(spark, folder), "sku", "left_anti")
     commented = digest_jobs.eligible_reviews(spark, folder).groupBy("sku").agg(
         F.count(F.lit(1)).alias("commented_reviews")
@@ -134,7 +134,7 @@ def unlisted_reviewed_products(spark: SparkSession, folder: str) -> DataFrame:
 def sample_bias_report(spark: SparkSession, folder: str) -> DataFrame:
     """Sample mean against the mean of every review the sample is drawn from."""
     eligible = digest_jobs.eligible_reviews(spark, folder)
-    digests = digest_jobs.review_digests(spark, folder)
+    digests = digest_jobs.digests_for(spark, folder)
     full = eligible.groupBy("sku").agg(
         F.avg(F.col("rating").cast("double")).alias("full_mean"),
         F.count(F.lit(1)).alias("full_size"),

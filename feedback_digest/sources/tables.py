@@ -42,3 +42,12 @@ def read_summary_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_stop_terms(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "stop_terms", schemas.STOP_TERMS)
+
+
+def write_table(df: DataFrame, path: str, sort_within: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a Parquet table at ``path``, which must not exist yet, and return the table
+    as read back. ``sort_within`` orders rows inside each file without another shuffle, so a table
+    whose rows already arrive partitioned by a key is written clustered on it."""
+    out = df.sortWithinPartitions(*sort_within) if sort_within else df
+    out.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -44,3 +44,18 @@ def test_run_aggregates_match_reference_sql(spark, sf001, name):
     want = normalised(con.execute(sql.load(name)).fetchall())
     got = normalised(spark_rows(getattr(reply_jobs, name)(spark, sf001)))
     assert got == want
+
+
+def test_digests_are_written_as_a_table(spark, sf001, tmp_path):
+    path = str(tmp_path / "digests")
+    written = digest_jobs.review_digests(spark, sf001, path)
+    assert spark.read.parquet(path).count() == written.count() > 0
+
+
+def test_single_product_digest_is_that_row_of_all_digests(spark, sf001):
+    all_rows = {r["sku"]: tuple(r) for r in digest_jobs.digests_for(spark, sf001).collect()}
+    for sku in ["NOVA-GELDOUCHEAMANDE-250ML", "EAU-L'AUBEMARINE-100ML", "nova-geldoucheamande-250ml",
+                "NO-SUCH-PRODUCT"]:
+        got = [tuple(r) for r in digest_jobs.single_product_digest(spark, sf001, sku).collect()]
+        assert got == ([all_rows[sku]] if sku in all_rows else []), sku
+    assert digest_jobs.single_product_digest(spark, sf001, "").count() == len(all_rows)

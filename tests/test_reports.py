@@ -27,3 +27,10 @@ def test_report_matches_reference_sql(spark, sf001, name):
 def test_report_on_odd_rows(spark, odd, name):
     df = getattr(report_jobs, name)(spark, odd)
     assert_same(df, odd, sql.load(name))
+
+
+def test_latest_versions_are_written_keyed_by_review_id(spark, sf001, tmp_path):
+    path = str(tmp_path / "reviews")
+    written = report_jobs.review_latest_versions(spark, sf001, path)
+    table = spark.read.parquet(path)
+    assert table.count() == table.select("review_id").distinct().count() == written.count()
