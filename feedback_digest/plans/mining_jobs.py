@@ -29,6 +29,10 @@ def near_duplicate_comments(spark: SparkSession, folder: str) -> DataFrame:
     return copies.near_duplicate_comments(_current(spark, folder))
 
 
+def reviewer_trust_weights(spark: SparkSession, folder: str) -> DataFrame:
+    return copies.reviewer_trust_weights(_current(spark, folder))
+
+
 def approx_top_terms(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     return vocabulary.top_terms(_current(spark, folder), tables.read_stop_terms(spark, folder), k)
 

@@ -125,3 +125,53 @@ def test_topic_jobs_cover_every_review_once(spark, sf0001):
     mixture = mining_jobs.lda_topics(spark, sf0001)
     sums = mixture.groupBy("sku").agg(F.sum("weight").alias("w")).collect()
     assert sums and all(abs(r["w"] - 1.0) < 1e-6 for r in sums)
+
+
+def test_reviewer_trust_weights_against_brute_force(spark):
+    from feedback_digest.operators.copies import reviewer_trust_weights
+
+    # Made-up reviews for the test: a text shared by three accounts, one account repeating its own
+    # text, near copies across accounts and within one account, short texts, nulls and odd spacing.
+    base = [f"word{i}" for i in range(30)]
+    shared = " ".join(base)
+    near = " ".join(base[:-1] + ["different"])
+    near2 = " ".join(base[:-2] + ["other", "different"])
+    own = " ".join(f"own{i}" for i in range(20))
+    own_near = " ".join([f"own{i}" for i in range(19)] + ["changed"])
+    lone = " ".join(f"lone{i}" for i in range(15))
+    rows = [
+        (1, "a", shared), (2, "b", shared), (3, "c", "  " + shared.upper() + "  "),
+        (4, "a", near), (5, "a", own), (5, "b", own), (5, "c", own_near),
+        (6, "d", lone), (6, "d", "too short to count"), (7, "e", None), (None, "f", shared),
+        (8, "g", near2), (9, "h", ""),
+    ]
+    df = spark.createDataFrame(rows, "user_id bigint, sku string, comment string")
+    got = {r[0]: tuple(r[1:]) for r in spark_rows(reviewer_trust_weights(df))}
+
+    def norm(text):
+        return " ".join(text.lower().split())
+
+    def sh(text):
+        w = text.split(" ")
+        return {" ".join(w[i:i + 3]) for i in range(len(w) - 2)}
+
+    posts = [(u, norm(c)) for u, _, c in rows
+             if u is not None and c is not None and len(norm(c).split()) >= 8]
+    authors = {}
+    for u, t in posts:
+        authors.setdefault(t, set()).add(u)
+    texts = {norm(c) for _, _, c in rows if c is not None and len(norm(c).split()) >= 8}
+
+    def similar(a, b):
+        return a != b and len(sh(a) & sh(b)) / len(sh(a) | sh(b)) >= 0.7
+
+    want = {}
+    for u, t in posts:
+        copied = bool(authors[t] - {u})
+        near_copied = not copied and any(authors.get(o, set()) - {u} for o in texts if similar(t, o))
+        n, c, nc = want.get(u, (0, 0, 0))
+        want[u] = (n + 1, c + copied, nc + near_copied)
+    want = {u: (n, c, nc, round((c + nc) / n, 6), round(1 - (c + nc) / n, 6))
+            for u, (n, c, nc) in want.items()}
+    assert got == want
+    assert want[5][1:3] == (0, 0) and want[4][1:3] == (0, 1) and want[3][1] == 1
