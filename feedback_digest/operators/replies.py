@@ -130,3 +130,48 @@ def last_attempts(calls: DataFrame, keys=("run_id", "sku")) -> DataFrame:
         .filter(F.col("_rank") == 1)
         .drop("_rank")
     )
+
+
+def call_spacing(calls: DataFrame, keys=("run_id",)) -> DataFrame:
+    """Spacing of model calls per ``keys`` from ``requested_at`` (calls without it are left out).
+
+    Columns: ``calls``, ``first_call``, ``last_call``, ``span_seconds``, ``calls_per_minute``
+    (calls over the span in minutes; null for a span of zero), ``peak_calls_per_minute`` (most
+    calls in one clock minute), and the gaps in seconds between consecutive calls ordered by
+    (requested_at, request_id): ``mean_gap_seconds``, ``median_gap_seconds`` and
+    ``p95_gap_seconds`` (approximate percentiles) and ``max_gap_seconds``.
+
+    Gaps inside a clock minute come from a window over (keys, minute); the gap into a minute comes
+    from a window over one row per active minute. Neither window holds all of a run's calls, so a
+    long run with many calls is spread over many tasks.
+    """
+    keys = list(keys)
+    timed = calls.filter(F.col("requested_at").isNotNull()).select(
+        *keys, "request_id", "requested_at",
+        F.date_trunc("minute", F.col("requested_at")).alias("minute"),
+        (F.unix_micros(F.col("requested_at")) / F.lit(1e6)).alias("t"))
+    in_minute = Window.partitionBy(*keys, "minute").orderBy("requested_at", "request_id")
+    inner_gaps = timed.select(*keys, (F.col("t") - F.lag("t").over(in_minute)).alias("gap")) \
+        .filter(F.col("gap").isNotNull())
+    minutes = timed.groupBy(*keys, "minute").agg(
+        F.count(F.lit(1)).alias("n"), F.min("t").alias("first_t"), F.max("t").alias("last_t"),
+        F.min("requested_at").alias("first_at"), F.max("requested_at").alias("last_at"))
+    across = Window.partitionBy(*keys).orderBy("minute")
+    edge_gaps = minutes.select(*keys, (F.col("first_t") - F.lag("last_t").over(across)).alias("gap")) \
+        .filter(F.col("gap").isNotNull())
+    gaps = inner_gaps.unionByName(edge_gaps).groupBy(*keys).agg(
+        F.avg("gap").alias("mean_gap_seconds"),
+        F.percentile_approx("gap", 0.5).alias("median_gap_seconds"),
+        F.percentile_approx("gap", 0.95).alias("p95_gap_seconds"),
+        F.max("gap").alias("max_gap_seconds"))
+    totals = minutes.groupBy(*keys).agg(
+        F.sum("n").cast("long").alias("calls"),
+        F.min("first_t").alias("first_t"), F.max("last_t").alias("last_t"),
+        F.min("first_at").alias("first_call"), F.max("last_at").alias("last_call"),
+        F.max("n").cast("long").alias("peak_calls_per_minute"))
+    span = F.col("last_t") - F.col("first_t")
+    return totals.join(gaps, keys, "left").select(
+        *keys, "calls", "first_call", "last_call", span.alias("span_seconds"),
+        F.when(span > 0, F.col("calls") / (span / 60)).alias("calls_per_minute"),
+        "peak_calls_per_minute", "mean_gap_seconds", "median_gap_seconds", "p95_gap_seconds",
+        "max_gap_seconds")
