@@ -33,6 +33,11 @@ def reviewer_trust_weights(spark: SparkSession, folder: str) -> DataFrame:
     return copies.reviewer_trust_weights(_current(spark, folder))
 
 
+def trust_weighted_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    current = _current(spark, folder)
+    return copies.trust_weighted_ratings(current, copies.reviewer_trust_weights(current))
+
+
 def approx_top_terms(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     return vocabulary.top_terms(_current(spark, folder), tables.read_stop_terms(spark, folder), k)
 

@@ -175,3 +175,29 @@ def test_reviewer_trust_weights_against_brute_force(spark):
             for u, (n, c, nc) in want.items()}
     assert got == want
     assert want[5][1:3] == (0, 0) and want[4][1:3] == (0, 1) and want[3][1] == 1
+
+
+def test_trust_weighted_ratings_against_brute_force(spark):
+    from feedback_digest.operators.copies import trust_weighted_ratings
+
+    # Made-up reviews and weights for the test, with invalid ratings, a missing product, a missing
+    # account, an account with no weight and a product rated only by zero-weight accounts.
+    rows = [
+        ("p1", 1, 5), ("p1", 2, 1), ("p1", 3, 4), ("p1", None, 2), ("p1", 1, 0), ("p1", 2, None),
+        ("p2", 2, 3), ("p2", 2, 2), ("p2", 4, 6), ("p3", 5, 1), ("p3", 5, 5), (None, 1, 3),
+    ]
+    df = spark.createDataFrame(rows, "sku string, user_id bigint, rating int")
+    weights = spark.createDataFrame([(1, 1.0), (2, 0.25), (5, 0.0)], "user_id bigint, trust_weight double")
+    got = {r[0]: tuple(r[1:]) for r in spark_rows(trust_weighted_ratings(df, weights))}
+
+    w = {1: 1.0, 2: 0.25, 5: 0.0}
+    want = {}
+    for sku in {s for s, _, _ in rows if s is not None}:
+        kept = [(u, r) for s, u, r in rows if s == sku and r is not None and 1 <= r <= 5]
+        mean = sum(r for _, r in kept) / len(kept)
+        total = sum(w.get(u, 1.0) for u, _ in kept)
+        weighted = sum(w.get(u, 1.0) * r for u, r in kept) / total if total > 0 else None
+        want[sku] = (len(kept), round(mean, 6), None if weighted is None else round(weighted, 6),
+                     None if weighted is None else round(weighted - mean, 6))
+    assert got == want
+    assert want["p3"][2] is None
