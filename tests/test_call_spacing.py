@@ -1,7 +1,10 @@
 """Spacing of model calls per run, checked against windows over each whole run."""
 
+import datetime as dt
+
 import pytest
 
+from feedback_digest.operators.replies import call_spacing
 from feedback_digest.plans import reply_jobs
 
 from oracle import duck
@@ -48,3 +51,23 @@ def test_run_call_latency_against_whole_run_windows(spark, request, folder):
         lo_mid, hi_mid, lo_95, hi_95 = w[8]
         assert lo_mid - 1e-6 <= median <= hi_mid + 1e-6
         assert lo_95 - 1e-6 <= p95 <= hi_95 + 1e-6
+
+
+def test_call_spacing_of_single_and_simultaneous_calls(spark):
+    t0 = dt.datetime(2024, 1, 29, 10, 0, 30)
+    rows = [
+        (1, "one-call", t0),
+        (2, "same-time", t0), (3, "same-time", t0),
+        (4, "spread", t0), (5, "spread", t0 + dt.timedelta(seconds=20)),
+        (6, "spread", t0 + dt.timedelta(seconds=90)), (7, "spread", None),
+    ]
+    calls = spark.createDataFrame(rows, "request_id bigint, run_id string, requested_at timestamp")
+    got = {r["run_id"]: r.asDict() for r in call_spacing(calls).collect()}
+    assert got["one-call"]["calls"] == 1 and got["one-call"]["span_seconds"] == 0
+    assert got["one-call"]["calls_per_minute"] is None and got["one-call"]["max_gap_seconds"] is None
+    assert got["same-time"]["calls"] == 2 and got["same-time"]["max_gap_seconds"] == 0
+    assert got["same-time"]["calls_per_minute"] is None
+    spread = got["spread"]
+    assert (spread["calls"], spread["peak_calls_per_minute"], spread["span_seconds"]) == (3, 2, 90)
+    assert spread["calls_per_minute"] == 2 and spread["mean_gap_seconds"] == 45
+    assert spread["max_gap_seconds"] == 70
