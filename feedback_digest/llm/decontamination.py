@@ -32,7 +32,7 @@ BUCKET_BITS = 17
 RANK = 256
 ITEMS_AT_ONCE = 20_000
 #: Least share of a passage's weight on words that the benchmark has, and least cosine.
-MIN_KNOWN, MIN_COSINE = 0.35, 0.5
+MIN_KNOWN, MIN_COSINE = 0.3, 0.5
 #: Least part of an item's words in common: alone, and if its answer is there too.
 MIN_COMMON, MIN_COMMON_WITH_ANSWER = 0.75, 0.5
 

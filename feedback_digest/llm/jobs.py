@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedback_digest import session
-from feedback_digest.llm import decontamination, edited_copies, language_id, license_scan, packing, sharding, toxicity, url_filter
+from feedback_digest.llm import (
+    decontamination, edited_copies, jaccard_join, language_id, license_scan, packing, repeated_text,
+    sharding, toxicity, url_filter,
+)
 from feedback_digest.llm.tables import read, stored
 
 #: Rules of the corpus' own crawl: whole domains that may be used, and sections that may not.
@@ -98,3 +101,16 @@ def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that hold benchmark items, and which."""
     return decontamination.find_contaminated(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return jaccard_join.link_documents(read(spark, folder, "documents"))
+
+
+def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages that start earlier in the corpus."""
+    size = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["last"] - span["first"])
+    return repeated_text.remove_repeats(read(spark, folder, "documents")).select(
+        "doc_id", (F.octet_length("kept") + size).cast("long").alias("n_bytes"), size.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
