@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from feedback_digest.llm.byte_words import mix, shingles, text_blocks, word_hashes
 from feedback_digest.llm.grouped import groups
-from feedback_digest.llm.tables import stored
+from feedback_digest.llm.tables import small, stored
 from feedback_digest.operators.graphs import connected_components
 
 WORDS = 5
@@ -39,8 +39,6 @@ TOKENS = 480
 MIN_COMMON = int(TOKENS * 0.8 - 5 * (TOKENS * 0.8 * 0.2) ** 0.5)
 GROUP = 32
 BLOCK = 2048
-#: Up to so many ids are sent to every executor instead of shuffling all texts.
-BROADCAST_IDS = 2_000_000
 
 SIGNED = "doc_id long, n long, low long, high long, tokens binary, marks binary, bands array<long>"
 
@@ -168,8 +166,7 @@ def link_documents(documents: DataFrame) -> DataFrame:
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc_id").alias("first")).filter("size > 1")
     buckets = stored(banded.join(sizes, "bucket"), "buckets")
 
-    ids = buckets.select("doc_id").distinct()
-    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    ids = small(stored(buckets.select("doc_id").distinct(), "ids"))
     sets = stored(documents.select("doc_id", "text").join(ids, "doc_id", "left_semi")
                   .mapInArrow(_sets, "doc_id long, shingles array<long>"), "shingles")
     firsts = buckets.filter("doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()

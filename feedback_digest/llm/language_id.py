@@ -12,13 +12,14 @@ Texts that are null or have no letter are ``und``, score 0. So is every text if
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from feedback_digest.llm.byte_words import text_blocks
 
@@ -110,25 +111,27 @@ def fit(documents: DataFrame, learn: Column, per_language: int = SAMPLE_PER_LANG
     return Model(languages, mark.T @ coefficients.astype(np.float32))
 
 
-def identify(documents: DataFrame, model: Model) -> DataFrame:
-    """(doc_id, lang_pred, score) of every document."""
+def identify(documents: DataFrame, model: Model, columns: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The given ``columns`` of every document with lang_pred and score."""
+    given = documents.select(*columns)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNKNOWN], dtype=object)
         for batch in batches:
-            for first, last, data, offsets in text_blocks(batch["text"]):
+            for first, last, data, offsets in text_blocks(batch["_lowered"]):
                 for k in range(0, last - first, BATCH):
                     own = offsets[k:k + BATCH + 1]
                     n = len(own) - 1
-                    known = batch["has_letter"].slice(first + k, n).to_numpy(zero_copy_only=False)
+                    known = batch["_has_letter"].slice(first + k, n).to_numpy(zero_copy_only=False)
                     best, score = np.full(n, len(names) - 1), np.zeros(n)
                     if model.languages:
                         values = _unit(presence(data[own[0]:own[-1]], own - own[0])) @ model.weights
                         best = np.where(known, values.argmax(axis=1), best)
                         score = np.where(known, np.clip(values.max(axis=1), 0, 1), 0.0)
-                    yield pa.record_batch([batch["doc_id"].slice(first + k, n), pa.array(names[best], pa.string()),
-                                           pa.array(score, pa.float64())], ["doc_id", "lang_pred", "score"])
+                    yield pa.record_batch([*(batch[c].slice(first + k, n) for c in columns),
+                                           pa.array(names[best], pa.string()), pa.array(score, pa.float64())],
+                                          [*columns, "lang_pred", "score"])
 
-    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter")
-    return documents.select("doc_id", F.lower("text").alias("text"), has_letter).mapInArrow(
-        predict, "doc_id long, lang_pred string, score double")
+    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_has_letter")
+    schema = StructType([*given.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    return documents.select(*columns, F.lower("text").alias("_lowered"), has_letter).mapInArrow(predict, schema)

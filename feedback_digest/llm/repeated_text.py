@@ -18,12 +18,13 @@ ids count as one document: they lose the same bytes and don't repeat each other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedback_digest.llm.byte_words import BLOCK_BYTES, hash_spans, mix, text_blocks
 from feedback_digest.llm.grouped import groups
@@ -37,6 +38,7 @@ SUFFIXES = 400_000
 
 SEGMENTS = "doc_id long, anchor long, content long, start int, windows int, shift int"
 SPANS = "doc_id long, first int, last int"
+REMOVED = "kept binary, kept_text string, removed array<struct<first:int,last:int>>"
 
 
 def _least_anchor(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -221,23 +223,28 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, len(batch), 500):
-            some, kept, removed = batch.slice(at, 500), [], []
-            for text, spans in zip(some["text"].to_pylist(), some["spans"].to_pylist()):
-                data = (text or "").encode()
-                runs = merged([(s["first"], s["last"]) for s in spans or []])
-                edges = [0, *(x for run in runs for x in run), len(data)]
-                kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
-                removed.append([{"first": a, "last": b} for a, b in runs])
-            yield pa.record_batch([some["doc_id"], pa.array(kept, pa.binary()), pa.array(
-                removed, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))],
-                ["doc_id", "kept", "removed"])
-
-
-def remove_repeats(documents: DataFrame) -> DataFrame:
-    """(doc_id, kept, removed): each document's remaining bytes and the byte ranges that went."""
-    spans = repeated_spans(documents).groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
-    return (documents.select("doc_id", "text").join(spans, "doc_id", "left").select("doc_id", "text", "spans")
-            .mapInArrow(_remove, "doc_id long, kept binary, removed array<struct<first:int,last:int>>"))
+def remove_repeats(documents: DataFrame, columns: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The given ``columns`` of each document with ``kept``, its remaining bytes, ``kept_text``, the
+    same without characters cut in half, and ``removed``, the byte ranges that went."""
+    schema = StructType([*documents.select(*columns).schema.fields, *StructType.fromDDL(REMOVED).fields])
+
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                some, kept, removed = batch.slice(at, 500), [], []
+                for text, spans in zip(some["_text"].to_pylist(), some["_spans"].to_pylist()):
+                    data = (text or "").encode()
+                    runs = merged([(s["first"], s["last"]) for s in spans or []])
+                    edges = [0, *(x for run in runs for x in run), len(data)]
+                    kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
+                    removed.append([{"first": a, "last": b} for a, b in runs])
+                yield pa.record_batch([
+                    *(some[c] for c in columns), pa.array(kept, pa.binary()),
+                    pa.array([x.decode("utf-8", "ignore") for x in kept], pa.string()),
+                    pa.array(removed, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))],
+                    schema.names)
+
+    spans = repeated_spans(documents).groupBy(F.col("doc_id").alias("_id")).agg(
+        F.collect_set(F.struct("first", "last")).alias("_spans"))
+    return (documents.join(spans, F.col("doc_id") == F.col("_id"), "left")
+            .select(*columns, F.col("text").alias("_text"), "_spans").mapInArrow(remove, schema))

@@ -5,10 +5,15 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedback_digest import session
 
 
+#: Up to so many ids are sent to every executor; beyond, both sides are shuffled.
+BROADCAST_IDS = 2_000_000
+
+
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -21,3 +26,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = f"{session.checkpoint_root(df.sparkSession)}/{label}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small(ids: DataFrame) -> DataFrame:
+    """A stored table of ids, marked for broadcast if it is within BROADCAST_IDS."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
+def without(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """``documents`` without the rows whose doc_id is in ``ids``."""
+    return documents.join(small(stored(ids.select("doc_id").distinct(), "ids")), "doc_id", "left_anti") \
+        .select(documents.columns)
