@@ -3,8 +3,10 @@
 Sorting all suffixes of a corpus would shuffle it many times over, so suffixes first meet by
 anchors: in each window of 100 bytes the k-byte string with the least hash. Equal windows have equal
 anchors at equal places. Neighbouring windows with one anchor form a segment, about one for each 40
-bytes. Of equal segments only the first stays, which settles most repeats. Suffixes are sorted only
-where different segments share an anchor, at the edges of repeats.
+bytes. Of equal segments only the first stays, which settles most repeats; those in one block of
+texts are settled before the shuffle, so a passage that a third of all documents share reaches its
+task once for each block. Suffixes are sorted only where different segments share an anchor, at the
+edges of repeats.
 
 That sort is deep-shallow: a multikey sort orders the suffixes by eight-byte symbols down to a
 shallow depth, and each group that is still tied there is split by a blind trie, which compares its
@@ -36,7 +38,7 @@ SHALLOW = 32
 #: Suffixes sorted at once.
 SUFFIXES = 400_000
 
-SEGMENTS = "doc_id long, anchor long, content long, start int, windows int, shift int"
+SEGMENTS = "doc_id long, anchor long, content long, start int, windows int, shift int, repeat boolean"
 SPANS = "doc_id long, first int, last int"
 REMOVED = "kept binary, kept_text string, removed array<struct<first:int,last:int>>"
 
@@ -54,10 +56,21 @@ def _least_anchor(hashes: np.ndarray, width: int) -> np.ndarray:
     return (least & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
 
 
+def _repeats(doc: np.ndarray, start: np.ndarray, content: np.ndarray) -> np.ndarray:
+    """Which segments have an equal one at an earlier place among them."""
+    order = np.lexsort((start, doc, content))
+    ordered = content[order]
+    new = np.append(True, ordered[1:] != ordered[:-1])
+    head = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    found = np.zeros(len(order), bool)
+    found[order] = (doc[order] != doc[head]) | (start[order] != start[head])
+    return found
+
+
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [c.split()[0] for c in SEGMENTS.split(", ")]
     for batch in batches:
-        ids = batch["doc_id"]
+        ids = batch["doc_id"].to_numpy()
         for row, _, data, offsets in text_blocks(batch["text"]):
             # A longer text than a block comes alone; its pieces overlap, so that no window is lost.
             for piece in range(0, max(len(data) - LENGTH + 1, 0), BLOCK_BYTES):
@@ -78,10 +91,15 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 start, anchor, text = window[first], anchor[first], text[first]
                 content = hash_spans(part, (start, start + count + LENGTH - 1))[0]
                 content = mix(content + (anchor - start).astype(np.uint64))
+                doc, place = ids[text + row], start + piece - offsets[text]
+                repeat = _repeats(doc, place, content)
+                # A settled segment needs no other one beside it and may go to any task.
+                spread = mix(content + doc.astype(np.uint64) + (place.astype(np.uint64) << np.uint64(32)))
                 yield pa.record_batch([
-                    ids.take(pa.array(text + row)), pa.array(hashes[anchor].view(np.int64)),
-                    pa.array(content.view(np.int64)), pa.array((start + piece - offsets[text]).astype(np.int32)),
-                    pa.array(count.astype(np.int32)), pa.array((anchor - start).astype(np.int32))], names)
+                    pa.array(doc), pa.array(np.where(repeat, spread, hashes[anchor]).view(np.int64)),
+                    pa.array(content.view(np.int64)), pa.array(place.astype(np.int32)),
+                    pa.array(count.astype(np.int32)), pa.array((anchor - start).astype(np.int32)),
+                    pa.array(repeat)], names)
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,7 +218,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     equal, related = Window.partitionBy("anchor", "content"), Window.partitionBy("anchor")
     judged = stored(segments.withColumn("head", F.min(place).over(equal))
                     .withColumn("mixed", F.min("content").over(related) != F.max("content").over(related))
-                    .withColumn("repeat", place > F.col("head")).filter("repeat OR mixed")
+                    .withColumn("repeat", F.col("repeat") | (place > F.col("head"))).filter("repeat OR mixed")
                     .drop("content", "head", "mixed"), "segments")
     whole = judged.filter("repeat").select(
         "doc_id", F.col("start").alias("first"), (F.col("start") + F.col("windows") + LENGTH - 1).alias("last"))
