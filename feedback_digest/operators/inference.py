@@ -56,7 +56,7 @@ def _partition_caller(backend_factory: Callable[[], Backend], model: str, temper
                     out.append((sku, model, started, text, p_tokens, c_tokens, None))
                 except Exception as exc:
                     out.append((sku, model, started, None, None, None,
-                                f"{type(exc).__name__}: {exc}"[:500]))
+                                f"{type(exc).__name__}: {exc}"))
             yield pd.DataFrame(out, columns=[f.name for f in REPLIES.fields]).astype(
                 {"prompt_tokens": "Int64", "completion_tokens": "Int64"}
             )
@@ -78,7 +78,7 @@ def run_inference(requests: DataFrame, backend_factory: Callable[[], Backend], m
 def store_replies(replies: DataFrame, path: str) -> DataFrame:
     """Write replies once and read them back, so later steps never trigger another call."""
     replies.write.mode("errorifexists").parquet(path)
-    return replies.sparkSession.read.parquet(path)
+    return replies.sparkSession.read.schema(replies.schema).parquet(path)
 
 
 def recorded_replies(requests: DataFrame, recorded_calls: DataFrame, run_id: str) -> DataFrame:

@@ -10,6 +10,7 @@ fields as one struct column, and everything else (deduplication, last attempts,
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -32,6 +33,17 @@ PARSED = T.StructType(
 )
 
 
+# Half of a character pair, which a reply may hold as an escape; no text can be stored with it.
+LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
+def _storable(value):
+    """A text, or a list of texts, with the replacement character for every lone surrogate."""
+    if isinstance(value, list):
+        return [_storable(x) for x in value]
+    return LONE_SURROGATE.sub("\ufffd", value) if isinstance(value, str) else value
+
+
 def _is_number(v) -> bool:
     return isinstance(v, (int, float)) and not isinstance(v, bool)
 
@@ -72,12 +84,12 @@ def classify_reply(text, error) -> dict:
         return out
     out["status"] = "ok"
     for name in ANALYSIS_FIELDS:
-        out[name] = value.get(name)
+        out[name] = _storable(value.get(name))
     if "global_analysis" not in value:
         out["global_analysis"] = "N/A"
-    out["sentiment_distribution"] = json.dumps(
+    out["sentiment_distribution"] = _storable(json.dumps(
         value["sentiment_distribution"], ensure_ascii=False, separators=(",", ":")
-    )
+    ))
     return out
 
 

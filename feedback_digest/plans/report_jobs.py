@@ -95,8 +95,11 @@ def bernoulli_review_sample(spark: SparkSession, folder: str, fraction: float =
 
 
 def scan_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    """Every delivered row with its first defect; the schema is checked when the table is read."""
-    return reviews.flag_issues(tables.read_reviews(spark, folder), session_time_zone(spark))
+    """Every delivered row with its first defect; the schema is checked when the table is read. Rows
+    with a defect are also written to a quarantine table, partitioned by defect."""
+    flagged = reviews.flag_issues(tables.read_reviews(spark, folder), session_time_zone(spark))
+    write_quarantine(flagged, os.path.join(session.new_work_dir(spark, "quarantine"), "reviews"))
+    return flagged
 
 
 def review_latest_versions(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
@@ -111,8 +114,6 @@ def review_latest_versions(spark: SparkSession, folder: str, path: str | None =
     return tables.write_table(current, path, sort_within=["review_id"])
 
 
-def write_quarantine(flagged: DataFrame, path: str) -> int:
-    """Write the rows that carry a defect to a quarantine table; returns how many were written."""
-    bad = flagged.filter(F.col("issue").isNotNull())
-    bad.write.mode("append").partitionBy("issue").parquet(path)
-    return bad.sparkSession.read.parquet(path).count()
+def write_quarantine(flagged: DataFrame, path: str) -> None:
+    """Append the rows that carry a defect to the quarantine table at ``path``."""
+    flagged.filter(F.col("issue").isNotNull()).write.mode("append").partitionBy("issue").parquet(path)

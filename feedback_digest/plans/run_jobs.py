@@ -14,6 +14,7 @@ import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,9 +79,10 @@ def summarize_products(spark: SparkSession, reviews_folder: str, products: DataF
                        reply_source: ReplySource, run_time: dt.datetime, run_id: str,
                        summaries_path: str, audit_path: str, work_dir: str) -> RunResult:
     """The whole run. Replies are stored under ``work_dir`` before anything reads them, so each
-    request is sent once; the audit record is written even when a later step fails."""
-    outcomes = None
-    audit_ok = False
+    request is sent once. The audit record is written even when a step fails, and then tells what
+    was paid for and stored until that moment."""
+    sizes = priced = None
+    day = runs.run_date(run_time)
     try:
         # Written once: the digests and the per-product sizes are separate actions, and each
         # would otherwise rescan and reshuffle the whole feed.
@@ -93,30 +95,40 @@ def summarize_products(spark: SparkSession, reviews_folder: str, products: DataF
                                          os.path.join(work_dir, "replies"))
         priced = replies.with_token_cost(replies.parse_replies(stored))
         rows = runs.summary_rows(digest_rows, priced, run_time)
-        rejected = runs.append_summaries(rows, summaries_path)
+        rejected = _materialise(spark, runs.append_summaries(rows, summaries_path),
+                                os.path.join(work_dir, "rejected"))
         table = runs.read_summaries(spark, summaries_path)
-        day = runs.run_date(run_time)
         written = runs.verify_written(table, products, day)
         outcomes = runs.product_outcomes(products, sizes, priced, written)
         outcomes = _materialise(spark, outcomes, os.path.join(work_dir, "outcomes"))
         appended = table.join(rows.select("sku", "summary_date", "created_at"),
                               ["sku", "summary_date", "created_at"], "left_semi")
-        return RunResult(appended, rejected, outcomes, runs.run_totals(outcomes), False)
-    finally:
-        if outcomes is None:
-            outcomes = products.select("sku", F.lit("run_failed").alias("status"),
-                                       F.lit(None).cast("long").alias("total_reviews"),
-                                       F.lit(None).cast("double").alias("cost"))
-        audit_ok = runs.write_run_audit(outcomes, audit_path, run_id)
-        _last_audit[run_id] = audit_ok
-
-
-_last_audit: dict[str, bool] = {}
+    except Exception:
+        runs.write_run_audit(_outcomes_of_failed_run(spark, products, sizes, priced, summaries_path, day),
+                             audit_path, run_id)
+        raise
+    audit_written = runs.write_run_audit(outcomes, audit_path, run_id)
+    return RunResult(appended, rejected, outcomes, runs.run_totals(outcomes), audit_written)
+
+
+def _outcomes_of_failed_run(spark: SparkSession, products: DataFrame, sizes: DataFrame | None,
+                            priced: DataFrame | None, summaries_path: str, day: dt.date) -> DataFrame:
+    """Outcomes from the replies and summaries stored before the failure; ``run_failed`` for every
+    product if no reply was."""
+    if priced is None:
+        return products.select("sku", F.lit("run_failed").alias("status"),
+                               F.lit(None).cast("long").alias("total_reviews"),
+                               F.lit(None).cast("double").alias("cost"))
+    try:
+        written = runs.verify_written(runs.read_summaries(spark, summaries_path), products, day)
+    except AnalysisException:  # the run never got to write its first summary
+        written = products.select("sku", F.lit(0).cast("long").alias("row_count"))
+    return runs.product_outcomes(products, sizes, priced, written)
 
 
 def _materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def _history_copy(spark: SparkSession, folder: str, path: str) -> None:
@@ -125,20 +137,19 @@ def _history_copy(spark: SparkSession, folder: str, path: str) -> None:
 
 
 def daily_run(spark: SparkSession, folder: str, run_time: dt.datetime = RUN_TIME_0131,
-              replay_run: str = RUN_0130, seed_history: bool = False) -> RunResult:
-    """The daily run over the tables in ``folder`` with replies replayed from ``replay_run``,
-    writing into a fresh work folder (seeded with the stored summaries when ``seed_history``)."""
+              reply_source: ReplySource | None = None, seed_history: bool = False) -> RunResult:
+    """The daily run over the tables in ``folder``, writing into a fresh work folder (seeded with the
+    stored summaries when ``seed_history``). ``reply_source`` is a live model (see
+    :func:`backend_source`); without one, the replies recorded on 2024-01-30 are replayed."""
     work = session.new_work_dir(spark, "daily-run")
     summaries_path = os.path.join(work, "summaries")
     if seed_history:
         _history_copy(spark, folder, summaries_path)
     run_id = "run-" + runs.run_date(run_time).isoformat()
-    result = summarize_products(
-        spark, folder, listed(spark, folder), recorded_source(spark, folder, replay_run),
+    return summarize_products(
+        spark, folder, listed(spark, folder), reply_source or recorded_source(spark, folder, RUN_0130),
         run_time, run_id, summaries_path, os.path.join(work, "audit"), work,
     )
-    result.audit_written = _last_audit.get(run_id, False)
-    return result
 
 
 def daily_summary_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,8 +163,8 @@ def append_summaries(spark: SparkSession, folder: str) -> DataFrame:
     path = os.path.join(work, "summaries")
     _history_copy(spark, folder, path)
     new_rows = daily_summary_run(spark, folder)
-    rejected = runs.append_summaries(new_rows, path)
-    rejected.count()
+    # Rows that the table refuses stay beside it with their reason.
+    _materialise(spark, runs.append_summaries(new_rows, path), os.path.join(work, "rejected"))
     return runs.read_summaries(spark, path)
 
 
@@ -218,12 +229,10 @@ def run_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_run_audit(spark: SparkSession, folder: str, run_id: str = RUN_0130) -> DataFrame:
-    """The audit record of the 2024-01-30 run, written twice to show a rerun replaces it."""
+    """The audit record of the 2024-01-30 run as stored."""
     path = os.path.join(session.new_work_dir(spark, "audit"), "audit")
-    outcomes = product_outcomes(spark, folder)
-    for _ in range(2):
-        runs.write_run_audit(outcomes, path, run_id)
-    return spark.read.parquet(path).select("run_id", "sku", "status", "total_reviews", "cost")
+    runs.write_run_audit(product_outcomes(spark, folder), path, run_id)
+    return runs.read_run_audit(spark, path)
 
 
 def verify_written(spark: SparkSession, folder: str, as_of: dt.date = dt.date(2024, 1, 31)) -> DataFrame:
@@ -256,6 +265,41 @@ def resume_stopped_run(spark: SparkSession, folder: str) -> DataFrame:
     return resume_plan(spark, folder, history, RUN_0131, dt.date(2024, 1, 31))
 
 
+def resumed_source(plan: DataFrame, calls: DataFrame, source: ReplySource) -> ReplySource:
+    """Replies of a resumed run: those already paid for as they were stored, the others from
+    ``source``, which gets the requests of products that need a call and no others."""
+    def replies_for(reqs: DataFrame) -> DataFrame:
+        columns = inference.REPLIES.fieldNames()
+        reused = plan.filter("NOT needs_call").select(F.col("reuse_request_id").alias("request_id")) \
+            .join(calls, "request_id").select(*columns)
+        asked = reqs.join(plan.filter("needs_call").select("sku"), "sku", "left_semi")
+        return reused.unionByName(source(asked).select(*columns))
+
+    return replies_for
+
+
+def finish_run(spark: SparkSession, folder: str, summaries_path: str, source: ReplySource,
+               run_id: str, run_time: dt.datetime) -> RunResult:
+    """Summarise the listed products that a stopped run left without a summary in the table at
+    ``summaries_path``. Finishing again finds them there and appends nothing twice."""
+    work = session.new_work_dir(spark, "finish-run")
+    table = runs.read_summaries(spark, summaries_path)
+    plan = _materialise(spark, resume_plan(spark, folder, table, run_id, runs.run_date(run_time)),
+                        os.path.join(work, "plan"))
+    calls = replies.distinct_calls(tables.read_model_replies(spark, folder))
+    return summarize_products(spark, folder, plan.select("sku"), resumed_source(plan, calls, source), run_time,
+                              f"{run_id}-finished", summaries_path, os.path.join(work, "audit"), work)
+
+
+def finish_stopped_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Summaries appended when the stopped run of 2024-01-31 is finished that evening. Products that
+    still need a call are answered from the run of the day before."""
+    path = os.path.join(session.new_work_dir(spark, "finished"), "summaries")
+    _history_copy(spark, folder, path)
+    return finish_run(spark, folder, path, recorded_source(spark, folder, RUN_0130), RUN_0131,
+                      dt.datetime(2024, 1, 31, 18, tzinfo=UTC)).summaries
+
+
 EXTRACTIVE_MODEL = "extractive"
 
 
