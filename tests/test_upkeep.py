@@ -28,12 +28,15 @@ def test_freshness_lag(spark, tmp_path):
 
 
 def test_product_codes(spark, tmp_path):
+    composed, decomposed, lower = "É-1", "É-1", "é-1 "
     folder = write_tables(
-        spark, tmp_path / "t", reviews=[review(n, s) for n, s in enumerate(["É-1", "É-1", "é-1 ", "É-1", "A", "A # x", None])],
-        product_list=[{"line_no": 1, "line": "a"}], summary_history=[summary("É-1", 4)])
+        spark, tmp_path / "t",
+        reviews=[review(n, s) for n, s in enumerate([composed, composed, lower, decomposed, "A", "A # x", None])],
+        product_list=[{"line_no": 1, "line": "a"}], summary_history=[summary(composed, 4)])
     got = {r[0]: tuple(r[1:]) for r in upkeep_jobs.repair_product_codes(spark, folder).collect()}
-    assert got == {"É-1": ("É-1", 2, False, True), "é-1 ": ("É-1", 1, False, False), "É-1": ("É-1", 1, False, False),
-                   "A": ("A", 1, False, False), "a": ("A", 0, True, False), "A # x": ("A # x", 1, False, False)}
+    assert got == {composed: (composed, 2, False, True), lower: (composed, 1, False, False),
+                   decomposed: (composed, 1, False, False), "A": ("A", 1, False, False), "a": ("A", 0, True, False),
+                   "A # x": ("A # x", 1, False, False)}
 
 
 def test_merged_delivery(spark, tmp_path):
