@@ -26,7 +26,13 @@ from pyspark.sql import functions as F
 from feedback_digest.settings import DEFAULTS
 
 STRATUM = ["sku", "rating"]
-DAY_GROUP = ["sku", "rating", "review_date"]
+# A review's day as a number that is never NULL: reviews without a date share one before all others.
+# The join and the window below then need the same partitioning, and reviews are shuffled once for both.
+DAY_GROUP = ["sku", "rating", "_day"]
+
+
+def _with_day(eligible: DataFrame) -> DataFrame:
+    return eligible.withColumn("_day", F.coalesce(F.unix_date("review_date"), F.lit(-(1 << 31)).cast("int")))
 
 
 def quota(n: Column, fraction: Decimal = DEFAULTS.sample_fraction,
@@ -61,7 +67,7 @@ def _day_offsets(eligible: DataFrame, stratum_limit) -> DataFrame:
     """Per (product, rating, date): how many reviews of the stratum are newer (``before``) and the
     stratum's limit. Only dates that can still hold a kept review are returned."""
     days = eligible.groupBy(*DAY_GROUP).agg(F.count(F.lit(1)).alias("day_n"))
-    newest_first = Window.partitionBy(*STRATUM).orderBy(F.col("review_date").desc_nulls_last())
+    newest_first = Window.partitionBy(*STRATUM).orderBy(F.desc("_day"))
     whole = Window.partitionBy(*STRATUM)
     days = (
         days.withColumn(
@@ -78,21 +84,16 @@ def _day_offsets(eligible: DataFrame, stratum_limit) -> DataFrame:
 
 
 def _ranked_sample(eligible: DataFrame, stratum_limit) -> DataFrame:
-    offsets = _day_offsets(eligible, stratum_limit)
-    joined = eligible.alias("r").join(
-        offsets.alias("d"),
-        (F.col("r.sku") == F.col("d.sku"))
-        & (F.col("r.rating") == F.col("d.rating"))
-        & F.col("r.review_date").eqNullSafe(F.col("d.review_date")),
-        "inner",
-    ).select("r.*", "d.before", "d.quota")
+    eligible = _with_day(eligible)
+    joined = eligible.join(_day_offsets(eligible, stratum_limit).drop("n"), DAY_GROUP).select(
+        *eligible.columns, "before", "quota")
     same_day = Window.partitionBy(*DAY_GROUP).orderBy("review_id")
     return (
         joined.withColumn(
             "recency_rank", (F.col("before") + F.row_number().over(same_day)).cast("long")
         )
         .filter(F.col("recency_rank") <= F.col("quota"))
-        .drop("before")
+        .drop("before", "_day")
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedback_digest.functions.time import ntz_as_utc, session_time_zone
@@ -97,21 +97,27 @@ def incremental_refresh_candidates(spark: SparkSession, folder: str) -> DataFram
 def late_reviews_missed(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored summary, commented reviews dated within its period but ingested after it was built.
 
-    Reviews are first folded to counts per (sku, review_date, ingested_at), then band-joined to the
-    stored rows of their product (a few per product and day of history)."""
+    A product's stored summaries are numbered by build time, and each review by how many of them were
+    built before it arrived; a review that preceded them all was never missed. Reviews are then
+    counted per (sku, review_date, number), and only these counts meet the stored summaries."""
     tz = session_time_zone(spark)
     stored = summary_ops.stored_rows(_history(spark, folder)).filter(
         F.col("review_period_end").isNotNull()
     ).select("sku", "summary_date", "review_period_end",
              ntz_as_utc(F.col("created_at"), tz).alias("built_at"))
-    arrivals = digest_jobs.eligible_reviews(spark, folder).groupBy(
-        "sku", "review_date", "ingested_at"
-    ).agg(F.count(F.lit(1)).alias("n"))
+    by_time = Window.partitionBy("sku").orderBy("built_at", "summary_date")
+    stored = stored.withColumn("number", F.row_number().over(by_time))
+    # One build time for each day of a product's history.
+    builds = stored.groupBy("sku").agg(F.collect_list("built_at").alias("builds"))
+    earlier = F.size(F.filter("builds", lambda built: built < F.col("ingested_at")))
+    arrivals = (digest_jobs.eligible_reviews(spark, folder).select("sku", "review_date", "ingested_at")
+                .join(builds, "sku").withColumn("number", earlier).filter("number > 0")
+                .groupBy("sku", "review_date", "number").agg(F.count(F.lit(1)).alias("n")))
     joined = arrivals.alias("a").join(
         stored.alias("s"),
         (F.col("a.sku") == F.col("s.sku"))
         & (F.col("a.review_date") <= F.col("s.review_period_end"))
-        & (F.col("a.ingested_at") > F.col("s.built_at")),
+        & (F.col("a.number") >= F.col("s.number")),
         "inner",
     )
     return joined.groupBy("s.sku", "s.summary_date", "s.review_period_end").agg(
