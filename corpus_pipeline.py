@@ -16,11 +16,18 @@ from feedback_digest.llm.jobs import END_ID, tokenizer_ranks
 from feedback_digest.llm.tables import read, stored, without
 
 
+def _result(rows: DataFrame, docs: DataFrame, results: list[str]) -> tuple[DataFrame, list[str]]:
+    """``rows``, the columns of ``docs`` followed by an operator's results, with numbers for names in
+    place of the former, which may be called like a result; and these names."""
+    given = [f"column_{k}" for k in range(len(docs.columns))]
+    return rows.toDF(*given, *results), given
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are in no language, such as tables of numbers."""
     model = language_id.fit(docs, F.lit(True))
-    found = language_id.identify(docs, model, docs.columns)
-    return found.filter(F.col("lang_pred") != language_id.UNKNOWN).select(docs.columns)
+    found, given = _result(language_id.identify(docs, model, docs.columns), docs, ["lang_pred", "score"])
+    return found.filter(F.col("lang_pred") != language_id.UNKNOWN).select(given).toDF(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,10 +38,11 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that start earlier in the corpus; drop documents of which nothing is left."""
-    left = repeated_text.remove_repeats(docs, docs.columns)
+    left, given = _result(repeated_text.remove_repeats(docs, docs.columns), docs, ["kept", "kept_text", "removed"])
+    new = {"text": F.col("kept_text"), "n_chars": F.length("kept_text")}
     return (left.filter((F.length("kept_text") > 0) | (F.size("removed") == 0))
-            .withColumn("text", F.col("kept_text")).withColumn("n_chars", F.length("text").cast("long"))
-            .select([F.col(name).cast(kind) for name, kind in docs.dtypes]))
+            .select([new.get(name, F.col(column)).cast(kind).alias(name)
+                     for column, (name, kind) in zip(given, docs.dtypes)]))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

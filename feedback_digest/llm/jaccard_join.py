@@ -13,7 +13,8 @@ Every link is verified on the full sets. A pair at the threshold fails to meet i
 the bound, with a probability below 1e-7, and other pairs are less likely to.
 
 A document with fewer words than a shingle has its whole sequence as its only shingle. One without
-words, or null, has an empty set and is linked with nothing.
+words, or null, has an empty set and is linked with nothing. Rows with equal ids are one document: they
+share the group of the smallest id that any of them reaches. A row without an id is in no group.
 """
 
 from __future__ import annotations
@@ -158,8 +159,8 @@ def link_documents(documents: DataFrame) -> DataFrame:
     signed = stored(documents.select("doc_id", "text").mapInArrow(_signatures, SIGNED), "signatures")
     key = ["n", "low", "high"]
     classes = signed.filter("n > 0").groupBy(key).agg(F.min("doc_id").alias("first"))
-    members = stored(signed.filter("n > 0").select("doc_id", *key).join(classes, key).select("doc_id", "first"),
-                     "equal-sets")
+    members = stored(signed.filter("n > 0").select("doc_id", *key).join(classes, key)
+                     .groupBy("doc_id").agg(F.min("first").alias("first")), "equal-sets")
     single = signed.join(members.filter("doc_id = first").select("doc_id"), "doc_id", "left_semi")
     banded = single.select("doc_id", F.posexplode("bands").alias("band", "mark")).select(
         "doc_id", "band", F.xxhash64("band", "mark").alias("bucket"))

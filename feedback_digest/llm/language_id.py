@@ -113,25 +113,29 @@ def fit(documents: DataFrame, learn: Column, per_language: int = SAMPLE_PER_LANG
 
 def identify(documents: DataFrame, model: Model, columns: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The given ``columns`` of every document with lang_pred and score."""
-    given = documents.select(*columns)
+    # Numbered names keep the given columns apart from the others.
+    numbered = [f"column_{k}" for k in range(len(columns))]
+    given = documents.select(*columns).toDF(*numbered)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNKNOWN], dtype=object)
         for batch in batches:
-            for first, last, data, offsets in text_blocks(batch["_lowered"]):
+            for first, last, data, offsets in text_blocks(batch["text"]):
                 for k in range(0, last - first, BATCH):
                     own = offsets[k:k + BATCH + 1]
                     n = len(own) - 1
-                    known = batch["_has_letter"].slice(first + k, n).to_numpy(zero_copy_only=False)
+                    known = batch["has_letter"].slice(first + k, n).to_numpy(zero_copy_only=False)
                     best, score = np.full(n, len(names) - 1), np.zeros(n)
                     if model.languages:
                         values = _unit(presence(data[own[0]:own[-1]], own - own[0])) @ model.weights
                         best = np.where(known, values.argmax(axis=1), best)
                         score = np.where(known, np.clip(values.max(axis=1), 0, 1), 0.0)
-                    yield pa.record_batch([*(batch[c].slice(first + k, n) for c in columns),
+                    yield pa.record_batch([*(c.slice(first + k, n) for c in batch.columns[2:]),
                                            pa.array(names[best], pa.string()), pa.array(score, pa.float64())],
-                                          [*columns, "lang_pred", "score"])
+                                          [*numbered, "lang_pred", "score"])
 
-    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_has_letter")
+    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter")
     schema = StructType([*given.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    return documents.select(*columns, F.lower("text").alias("_lowered"), has_letter).mapInArrow(predict, schema)
+    carried = [F.col(name).alias(number) for name, number in zip(columns, numbered)]
+    return documents.select(F.lower("text").alias("text"), has_letter, *carried).mapInArrow(predict, schema) \
+        .toDF(*columns, "lang_pred", "score")

@@ -244,25 +244,28 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 def remove_repeats(documents: DataFrame, columns: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The given ``columns`` of each document with ``kept``, its remaining bytes, ``kept_text``, the
     same without characters cut in half, and ``removed``, the byte ranges that went."""
-    schema = StructType([*documents.select(*columns).schema.fields, *StructType.fromDDL(REMOVED).fields])
+    # Numbered names keep the given columns apart from the others.
+    numbered = [f"column_{k}" for k in range(len(columns))]
+    schema = StructType([*documents.select(*columns).toDF(*numbered).schema.fields, *StructType.fromDDL(REMOVED).fields])
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 some, kept, removed = batch.slice(at, 500), [], []
-                for text, spans in zip(some["_text"].to_pylist(), some["_spans"].to_pylist()):
+                for text, spans in zip(some["text"].to_pylist(), some["spans"].to_pylist()):
                     data = (text or "").encode()
                     runs = merged([(s["first"], s["last"]) for s in spans or []])
                     edges = [0, *(x for run in runs for x in run), len(data)]
                     kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
                     removed.append([{"first": a, "last": b} for a, b in runs])
                 yield pa.record_batch([
-                    *(some[c] for c in columns), pa.array(kept, pa.binary()),
+                    *some.columns[2:], pa.array(kept, pa.binary()),
                     pa.array([x.decode("utf-8", "ignore") for x in kept], pa.string()),
                     pa.array(removed, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))],
                     schema.names)
 
-    spans = repeated_spans(documents).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.collect_set(F.struct("first", "last")).alias("_spans"))
-    return (documents.join(spans, F.col("doc_id") == F.col("_id"), "left")
-            .select(*columns, F.col("text").alias("_text"), "_spans").mapInArrow(remove, schema))
+    spans = repeated_spans(documents).groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    carried = [F.col(name).alias(number) for name, number in zip(columns, numbered)]
+    return (documents.select("doc_id", "text", *carried).join(spans, "doc_id", "left")
+            .select("text", "spans", *numbered).mapInArrow(remove, schema)
+            .toDF(*columns, "kept", "kept_text", "removed"))

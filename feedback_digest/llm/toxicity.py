@@ -173,7 +173,7 @@ def score(documents: DataFrame, model: Model | None) -> DataFrame:
             for first, last, data, offsets in text_blocks(batch["text"]):
                 text, place = _inputs(data, offsets, table)
                 n = last - first
-                total = np.bincount(text, weights=linear[place] - 0.5 * squares[place], minlength=n)
+                total = np.bincount(text, weights=linear[place] - 0.5 * squares[place], minlength=n).astype(float)
                 for k in range(vectors.shape[1]):
                     total += 0.5 * np.bincount(text, weights=vectors[place, k], minlength=n) ** 2
                 value = 1 / (1 + np.exp(-np.clip(total + model.bias, -30, 30)))
