@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedback_digest.llm import decontamination, jaccard_join, language_id, packing, repeated_text
 from feedback_digest.llm.jobs import END_ID, tokenizer_ranks
-from feedback_digest.llm.tables import read, stored, without
+from feedback_digest.llm.tables import read, small_batches, stored, without
 
 
 def _result(rows: DataFrame, docs: DataFrame, results: list[str]) -> tuple[DataFrame, list[str]]:
@@ -25,6 +25,7 @@ def _result(rows: DataFrame, docs: DataFrame, results: list[str]) -> tuple[DataF
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are in no language, such as tables of numbers."""
+    small_batches(spark)
     model = language_id.fit(docs, F.lit(True))
     found, given = _result(language_id.identify(docs, model, docs.columns), docs, ["lang_pred", "score"])
     return found.filter(F.col("lang_pred") != language_id.UNKNOWN).select(given).toDF(*docs.columns)

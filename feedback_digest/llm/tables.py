@@ -14,7 +14,20 @@ from feedback_digest import session
 BROADCAST_IDS = 2_000_000
 
 
+#: Most rows of an Arrow batch of texts.
+BATCH_ROWS = 1000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Let Arrow batches hold BATCH_ROWS rows at most, as texts are long: a Python worker then holds
+    few of them at once. A lower setting of the session stays."""
+    if not 0 < int(spark.conf.get(BATCH_SETTING)) <= BATCH_ROWS:
+        spark.conf.set(BATCH_SETTING, BATCH_ROWS)
+
+
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -23,6 +36,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
     Later stages read the files, so neither they nor a lost executor repeat the work before.
     """
+    small_batches(df.sparkSession)
     path = f"{session.checkpoint_root(df.sparkSession)}/{label}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
