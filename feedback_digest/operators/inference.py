@@ -69,7 +69,7 @@ def run_inference(requests: DataFrame, backend_factory: Callable[[], Backend], m
                   max_tokens: int = DEFAULTS.max_output_tokens,
                   concurrency: int = 8) -> DataFrame:
     """One backend call per request row (``sku``, ``messages``), at most ``concurrency`` at once."""
-    calls = requests.select("sku", "messages").repartition(concurrency, "sku")
+    calls = requests.select("sku", "messages").repartition(concurrency, "sku", "messages")
     return calls.mapInPandas(
         _partition_caller(backend_factory, model, temperature, max_tokens), REPLIES
     )

@@ -83,10 +83,12 @@ def _day_offsets(eligible: DataFrame, stratum_limit) -> DataFrame:
     return days.filter(F.col("before") < F.col("quota")).select(*DAY_GROUP, "before", "n", "quota")
 
 
-def _ranked_sample(eligible: DataFrame, stratum_limit) -> DataFrame:
+def _ranked_sample(eligible: DataFrame, stratum_limit, size_column: str | None = None) -> DataFrame:
     eligible = _with_day(eligible)
-    joined = eligible.join(_day_offsets(eligible, stratum_limit).drop("n"), DAY_GROUP).select(
-        *eligible.columns, "before", "quota")
+    days = _day_offsets(eligible, stratum_limit)
+    days = days.withColumnRenamed("n", size_column) if size_column else days.drop("n")
+    joined = eligible.join(days, DAY_GROUP).select(
+        *eligible.columns, *(c for c in days.columns if c not in DAY_GROUP))
     same_day = Window.partitionBy(*DAY_GROUP).orderBy("review_id")
     return (
         joined.withColumn(
@@ -98,9 +100,22 @@ def _ranked_sample(eligible: DataFrame, stratum_limit) -> DataFrame:
 
 
 def proportional_sample(eligible: DataFrame, fraction: Decimal = DEFAULTS.sample_fraction,
-                        floor: int = DEFAULTS.stratum_floor) -> DataFrame:
-    """The newest ``quota`` reviews of each stratum, with ``recency_rank`` and ``quota``."""
-    return _ranked_sample(eligible, lambda n: quota(n, fraction, floor))
+                        floor: int = DEFAULTS.stratum_floor, size_column: str | None = None) -> DataFrame:
+    """The newest ``quota`` reviews of each stratum, with ``recency_rank``, ``quota`` and, if
+    ``size_column`` names it, the number of reviews in the stratum."""
+    return _ranked_sample(eligible, lambda n: quota(n, fraction, floor), size_column)
+
+
+def admitted_by_trust(eligible: DataFrame, trust: DataFrame, seed: int) -> DataFrame:
+    """Reviews admitted independently, each with its account's ``trust`` as probability.
+
+    ``trust`` holds (user_id, trust) of the accounts below 1; all others, and reviews without an
+    account, are always admitted. A hash of the seed and the review id decides, so the same seed and
+    input give the same reviews however the rows are spread."""
+    steps = 1 << 53
+    draw = F.pmod(F.xxhash64(F.lit(seed), "review_id"), F.lit(steps)) / F.lit(float(steps))
+    weighed = eligible.join(trust, "user_id", "left").withColumn("trust", F.coalesce("trust", F.lit(1.0)))
+    return weighed.filter(draw < F.col("trust"))
 
 
 def capped_sample(eligible: DataFrame, cap: int = DEFAULTS.per_rating_cap) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedback_digest.operators import copies, extractive, reviews, text_models, vocabulary
+from feedback_digest.operators import copies, extractive, reviews, sampling, text_models, vocabulary
 from feedback_digest.plans.text_jobs import digest_sample
 from feedback_digest.sources import tables
 
@@ -38,6 +38,15 @@ def trust_weighted_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return copies.trust_weighted_ratings(current, copies.reviewer_trust_weights(current))
 
 
+def trust_weighted_sample(spark: SparkSession, folder: str, seed: int = 1) -> DataFrame:
+    """The proportional sample of reviews admitted by their account's trust, which keeps copy rings
+    out of digests. ``admitted`` is the number of admitted reviews in the stratum."""
+    eligible = reviews.commented(_current(spark, folder))
+    admitted = sampling.admitted_by_trust(eligible, copies.distrusted_accounts(eligible), seed)
+    return sampling.proportional_sample(admitted, size_column="admitted").select(
+        "review_id", "sku", "user_id", "rating", "comment", "review_date", "recency_rank", "quota", "trust", "admitted")
+
+
 def approx_top_terms(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     return vocabulary.top_terms(_current(spark, folder), tables.read_stop_terms(spark, folder), k)
 

@@ -10,8 +10,10 @@ of an earlier run (:func:`feedback_digest.operators.inference.recorded_replies`)
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -19,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedback_digest import session
-from feedback_digest.operators import digests, inference, replies, requests, runs, sampling
+from feedback_digest.functions.time import utc_timestamp_literal
+from feedback_digest.operators import digests, full_sample, inference, replies, requests, reviews, runs, sampling
 from feedback_digest.operators import summaries as summary_ops
 from feedback_digest.plans.digest_jobs import eligible_reviews
 from feedback_digest.settings import DEFAULTS
@@ -190,6 +193,25 @@ def build_model_requests(spark: SparkSession, folder: str) -> DataFrame:
     return model_requests(run_digests(sample)).select("sku", "messages", "mostly_positive")
 
 
+def whole_sample_requests(spark: SparkSession, folder: str) -> DataFrame:
+    sample = sampling.proportional_sample(eligible_reviews(spark, folder))
+    parts = full_sample.text_parts(sample, session.new_work_dir(spark, "full-sample"))
+    asked = parts.withColumns({"prompt_comments": F.col("text"), "total_reviews": F.col("comments")})
+    return requests.build_requests(asked)
+
+
+def full_sample_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests that together carry every sampled comment of a product, one row per part."""
+    return whole_sample_requests(spark, folder).select("sku", "part", "parts", "comments", "text", "messages")
+
+
+def full_sample_analyses(spark: SparkSession, folder: str, backend_factory, model: str) -> DataFrame:
+    """One analysis per product from a model that read its whole sample, part by part."""
+    answers = inference.run_inference(whole_sample_requests(spark, folder), backend_factory, model)
+    stored = inference.store_replies(answers, os.path.join(session.new_work_dir(spark, "full-sample-replies"), "replies"))
+    return full_sample.merged_analyses(replies.parse_replies(stored))
+
+
 def batch_inference(spark: SparkSession, folder: str, backend_factory, model: str) -> DataFrame:
     """Every digest's request sent once to the backend; replies are stored before being returned."""
     sample = sampling.proportional_sample(eligible_reviews(spark, folder))
@@ -303,28 +325,35 @@ def finish_stopped_run(spark: SparkSession, folder: str) -> DataFrame:
 EXTRACTIVE_MODEL = "extractive"
 
 
-def extractive_run(spark: SparkSession, folder: str, products: DataFrame, run_time: dt.datetime,
-                   run_id: str, summaries_path: str, audit_path: str, work_dir: str) -> RunResult:
-    """The run without a model: every analysis field comes from text statistics of the sample.
+def extractive_rows(spark: SparkSession, eligible: DataFrame, stop_terms: DataFrame, products: DataFrame,
+                    run_time: dt.datetime, work_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Summary rows of the listed products with every analysis field from text statistics of the
+    sample; also the sample's sizes and the fields.
 
     Term statistics are taken over the whole catalogue's digests (a term's rarity is judged against
-    every product), and the summary rows are then restricted to the listed products. The sample
-    and the analysis fields are written under ``work_dir`` once; the append, the audit and the
-    read-back are separate actions that would otherwise each recompute them from the feed."""
+    every product), and the summary rows are then restricted to the listed products. The sample,
+    the analysis fields and the rows are written under ``work_dir`` once; what follows are separate
+    actions that would otherwise each recompute them from the feed."""
     from feedback_digest.operators import extractive
 
-    sample = _materialise(spark, sampling.proportional_sample(eligible_reviews(spark, folder)),
-                          os.path.join(work_dir, "sample"))
+    sample = _materialise(spark, sampling.proportional_sample(eligible), os.path.join(work_dir, "sample"))
     sizes = sample.groupBy("sku").agg(F.count(F.lit(1)).alias("sample_size"))
     supported = sizes.filter(F.col("sample_size") >= DEFAULTS.minimum_sample).select("sku")
     digest_rows = digests.digests_from_sample(sample)
     fields = extractive.analysis_fields(digest_rows, sample.join(supported, "sku", "left_semi"),
-                                        tables.read_stop_terms(spark, folder))
+                                        stop_terms)
     fields = _materialise(spark, fields, os.path.join(work_dir, "fields"))
     priced = fields.withColumn("status", F.lit("ok")).withColumn(
         "model", F.lit(EXTRACTIVE_MODEL)).withColumn("cost", F.lit(0.0))
     rows = runs.summary_rows(digest_rows.join(products, "sku", "left_semi"), priced, run_time)
-    rows = _materialise(spark, rows, os.path.join(work_dir, "rows"))
+    return _materialise(spark, rows, os.path.join(work_dir, "rows")), sizes, priced
+
+
+def extractive_run(spark: SparkSession, folder: str, products: DataFrame, run_time: dt.datetime,
+                   run_id: str, summaries_path: str, audit_path: str, work_dir: str) -> RunResult:
+    """The run without a model."""
+    rows, sizes, priced = extractive_rows(spark, eligible_reviews(spark, folder), tables.read_stop_terms(spark, folder),
+                                          products, run_time, work_dir)
     rejected = runs.append_summaries(rows, summaries_path)
     table = runs.read_summaries(spark, summaries_path)
     day = runs.run_date(run_time)
@@ -347,6 +376,37 @@ def extractive_summary_run(spark: SparkSession, folder: str,
     return result.summaries
 
 
+def month_ends(first: dt.date, last: dt.date) -> list[dt.date]:
+    """The last days of the months from that of ``first`` to that of ``last``."""
+    months = range(first.year * 12 + first.month, last.year * 12 + last.month + 1)
+    return [dt.date(m // 12, m % 12 + 1, 1) - dt.timedelta(days=1) for m in months]
+
+
+def backfill_monthly_summaries(spark: SparkSession, folder: str, first: dt.date = dt.date(2022, 2, 28),
+                               last: dt.date = dt.date(2023, 12, 31), at_once: int = 4) -> DataFrame:
+    """The summary without a model that each listed product would have had at every month's end.
+
+    A month sees only the reviews that had arrived by then, so versions, quotas and term scores are
+    those of the time. Months are independent and ``at_once`` of them run side by side; all their rows
+    are appended together, so a failed backfill leaves no part of itself in the table."""
+    work = session.new_work_dir(spark, "backfill")
+    feed, stop_terms = tables.read_reviews(spark, folder), tables.read_stop_terms(spark, folder)
+    products = _materialise(spark, listed(spark, folder), os.path.join(work, "products"))
+
+    def month(day: dt.date) -> DataFrame:
+        after = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), UTC)
+        known = feed.filter(F.col("ingested_at") < utc_timestamp_literal(after))
+        rows, _, _ = extractive_rows(spark, reviews.commented(reviews.current_reviews(known)), stop_terms, products,
+                                     after, os.path.join(work, day.isoformat()))
+        return rows.withColumn("summary_date", F.lit(day))
+
+    with ThreadPoolExecutor(at_once) as pool:
+        months = list(pool.map(month, month_ends(first, last)))
+    path = os.path.join(work, "summaries")
+    runs.append_summaries(functools.reduce(DataFrame.unionByName, months), path)
+    return runs.read_summaries(spark, path)
+
+
 def load_product_list(spark: SparkSession, folder: str, default_sku: str | None = None) -> DataFrame:
     """Kept lines of the product-list file as (line_no, sku), in file order."""
     lines = product_list.read_product_lines(spark, tables.table_path(folder, "product_list"),

@@ -55,12 +55,11 @@ def sentiment_estimate_check(spark: SparkSession, folder: str) -> DataFrame:
     stars = range(5, 0, -1)
     est_total = sum((F.col(f"est_{k}") for k in stars), F.lit(0.0))
     true_total = sum((F.col(f"stars_{k}") for k in stars), F.lit(0))
-    error = sum((F.abs(F.col(f"est_{k}") - F.col(f"stars_{k}")) for k in stars), F.lit(0.0))
     return joined.select(
         "sku",
         F.round(est_total).cast("long").alias("estimated_total"),
         true_total.cast("long").alias("actual_total"),
-        F.round(error).cast("long").alias("abs_error"),
+        summary_ops.estimate_error().cast("long").alias("abs_error"),
     )
 
 

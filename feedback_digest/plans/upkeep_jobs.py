@@ -90,13 +90,6 @@ def merge_daily_reviews(spark: SparkSession, folder: str, cutoff: dt.datetime =
         (known & ~F.col("old.comment").eqNullSafe(F.col("new.comment"))).alias("text_changed"))
 
 
-def _themes(themes: Column) -> Column:
-    """Distinct normalised themes in order; one call normalises all of an array's elements."""
-    joined = nfc(F.array_join(themes, "\x01"))
-    parts = F.transform(F.split(joined, "\x01"), lambda t: F.lower(strip_space(t)))
-    return F.coalesce(F.array_distinct(F.filter(parts, lambda t: t != "")), F.array().cast("array<string>"))
-
-
 def publish_product_pages(spark: SparkSession, folder: str) -> DataFrame:
     """What each listed product's page shows: its newest usable summary and its current star counts.
     The pages are written as a table."""
@@ -104,7 +97,7 @@ def publish_product_pages(spark: SparkSession, folder: str) -> DataFrame:
     shown = summaries.latest_per_product(
         tables.read_summary_history(spark, folder).filter((said != "") & (said != "N/A")))
     texts = ["summary_date", "global_analysis", "positive_summary", "negative_summary"]
-    shown = shown.select("sku", *texts, _themes(F.col("key_themes")).alias("key_themes"), "standout_features")
+    shown = shown.select("sku", *texts, summaries.label_set(F.col("key_themes")).alias("key_themes"), "standout_features")
     stars = _current(spark, folder).filter(F.col("rating").between(1, 5)).groupBy("sku").agg(
         F.count("*").alias("ratings"), F.avg("rating").alias("avg_rating"),
         F.array(*[F.count_if(F.col("rating") == k) for k in range(5, 0, -1)]).alias("stars"))
