@@ -1,11 +1,15 @@
 """Documents that hold benchmark items, word for word or paraphrased.
 
-Benchmark items and documents are cut into overlapping passages, each a TF-IDF vector of its words
-with document frequencies from the whole corpus. A distributed randomised SVD of the benchmark's
-passages gives a latent space in which passages of documents are compared with those of items by
-cosine. A match there is only a candidate. It counts if the longest common subsequence of words
-covers most of the item, or a good part of it while the item's last sentence, its answer, stands in
-the document as it is.
+An item is found where the longest common subsequence of words covers most of it, or a good part of
+it while its last sentence, its answer, stands there as it is. A text with so many words of an item
+also has some of its rarest ones, so only places with enough of these are compared. This loses no
+match, whatever stands around it and however frequent words are. A copy may be longer than the item
+by half of its words, or by ``STEP`` words if that is less.
+
+How near a match is in meaning is told by cosine: items and documents are cut into overlapping
+passages, each a TF-IDF vector of its words with document frequencies from the whole corpus, and a
+distributed randomised SVD of the benchmark's passages gives the latent space in which they are
+compared. The cosine rules nothing out.
 
 Documents never meet in a join or shuffle, so an item copied into a third of them costs the same
 everywhere. What each task holds grows with the benchmark alone; a benchmark of more than
@@ -16,6 +20,7 @@ do items without words. Equal items are reported each.
 from __future__ import annotations
 
 import functools
+import math
 import re
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -31,8 +36,6 @@ WIDTH, STEP = 32, 16
 BUCKET_BITS = 17
 RANK = 256
 ITEMS_AT_ONCE = 20_000
-#: Least share of a passage's weight on words that the benchmark has, and least cosine.
-MIN_KNOWN, MIN_COSINE = 0.3, 0.5
 #: Least part of an item's words in common: alone, and if its answer is there too.
 MIN_COMMON, MIN_COMMON_WITH_ANSWER = 0.75, 0.5
 
@@ -52,6 +55,10 @@ class Index(NamedTuple):
     space: np.ndarray     # known bucket by latent dimension
     passages: np.ndarray  # item passage by latent dimension, unit length
     owner: np.ndarray     # item of each passage
+    rare: np.ndarray      # rare words of items, ascending, one entry for each item that has the word
+    holder: np.ndarray    # item of each entry of ``rare``
+    least: np.ndarray     # rare words that every match of an item has
+    reach: np.ndarray     # words before and after a rare one that may belong to the same copy
 
 
 def _bucket(words: np.ndarray) -> np.ndarray:
@@ -146,7 +153,27 @@ def build_index(benchmark: DataFrame, weight: np.ndarray, rank: int = RANK) -> I
     space = latent_space(benchmark, weight, known, len(vocabulary), rank)
     passages = [_vectors(x.words, weight, known, len(vocabulary)) @ space for x in items]
     owner = np.repeat(np.arange(len(items)), [len(p) for p in passages])
-    return Index(items, weight, known, space, _unit(np.concatenate(passages)), owner)
+    return Index(items, weight, known, space, _unit(np.concatenate(passages)), owner, *_rare_words(items, weight))
+
+
+def _rare_words(items: list[Item], weight: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The last four fields of the index.
+
+    A match has at least ``need`` of an item's n words, so it lacks n - need at most, and has
+    ``least`` of any n - need + least of them.
+    """
+    rare, least, reach = [], [], []
+    for item in items:
+        n = len(item.words)
+        need = math.ceil(n * (MIN_COMMON_WITH_ANSWER if len(item.answer) else MIN_COMMON))
+        least.append(-(-need // 4))
+        reach.append(n + min(n // 2, STEP))
+        by_weight = np.argsort(-weight[_bucket(item.words)], kind="stable")
+        rare.append(np.unique(item.words[by_weight[:n - need + least[-1]]]))
+    holder = np.repeat(np.arange(len(items)), [len(r) for r in rare])
+    words = np.concatenate(rare)
+    order = np.argsort(words, kind="stable")
+    return words[order], holder[order], np.array(least), np.array(reach)
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -155,15 +182,24 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 def common_words(item: np.ndarray, text: np.ndarray) -> int:
     """Length of the longest common subsequence, one big-integer step for each word of ``text``."""
+    return _common(_places(item), len(item), text.tolist())
+
+
+def _places(item: np.ndarray) -> dict[int, int]:
+    """For each word of an item, the bits of its places."""
     places: dict[int, int] = {}
     for k, word in enumerate(item.tolist()):
         places[word] = places.get(word, 0) | 1 << k
-    full = (1 << len(item)) - 1
+    return places
+
+
+def _common(places: dict[int, int], length: int, text: list[int]) -> int:
+    full = (1 << length) - 1
     row = full
-    for word in text.tolist():
-        if hit := row & places.get(word, 0):
+    for word in text:
+        if word in places and (hit := row & places[word]):
             row = ((row + hit) | (row - hit)) & full
-    return len(item) - row.bit_count()
+    return length - row.bit_count()
 
 
 def _contains(text: np.ndarray, part: np.ndarray) -> bool:
@@ -172,53 +208,63 @@ def _contains(text: np.ndarray, part: np.ndarray) -> bool:
     return bool((np.lib.stride_tricks.sliding_window_view(text, len(part)) == part).all(axis=1).any())
 
 
-def _matches(words: np.ndarray, starts: np.ndarray, index: Index) -> Iterator[tuple[int, float, float, bool]]:
-    """Items found in one text near the passages that begin at ``starts``."""
+def _candidates(words: np.ndarray, before: np.ndarray, index: Index, rare: np.ndarray) \
+        -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, item, first word and word after the last of each place with enough rare words of an
+    item. ``rare`` tells the buckets that have such words."""
+    at = np.flatnonzero(rare[_bucket(words)])
+    first, last = (np.searchsorted(index.rare, words[at], side=side) for side in ("left", "right"))
+    n = last - first
+    at = np.repeat(at, n)
+    item = index.holder[np.arange(len(at)) + np.repeat(first - np.cumsum(n) + n, n)]
+    key = np.sort(item * len(words) + at)
+    item, at = np.divmod(key, max(len(words), 1))
+    text = np.searchsorted(before, at, side="right") - 1
+    # A copy has ``least`` rare words or more in a row, so every ``least``-th of a text is enough.
+    new = np.ones(len(key), bool)
+    new[1:] = (item[1:] != item[:-1]) | (text[1:] != text[:-1])
+    rank = np.arange(len(key)) - np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))
+    chosen = (rank + 1) % index.least[item] == 0
+    item, at, text = item[chosen], at[chosen], text[chosen]
+    start = np.maximum(at - index.reach[item], before[text])
+    end = np.minimum(at + index.reach[item] + 1, before[text + 1])
+    base = item * len(words)
+    enough = np.searchsorted(key, base + end) - np.searchsorted(key, base + start) >= index.least[item]
+    return text[enough], item[enough], start[enough], end[enough]
+
+
+def _cosine(words: np.ndarray, which: int, index: Index) -> float:
+    """Greatest cosine between a passage of ``words`` and one of an item."""
+    width = min(WIDTH, len(index.items[which].words))
     bucket = _bucket(words)
-    latent = np.zeros((len(starts), index.space.shape[1]), np.float32)
-    for k, s in enumerate(starts):
-        own = bucket[s:s + WIDTH]
-        own = own[index.known[own] >= 0]
-        latent[k] = index.weight[own] @ index.space[index.known[own]]
-    cosine = _unit(latent) @ index.passages.T
-    near, passage = np.nonzero(cosine >= MIN_COSINE)
-    best: dict[int, tuple[float, float, bool]] = {}
-    tried: set[tuple[int, int]] = set()
-    for k, p in zip(near.tolist(), passage.tolist()):
-        which = int(index.owner[p])
-        item = index.items[which]
-        if (which, k) in tried:
-            continue
-        tried.add((which, k))
-        part = words[max(0, starts[k] - len(item.words)):starts[k] + WIDTH + len(item.words)]
-        common = common_words(item.words, part) / len(item.words)
-        answer = _contains(part, item.answer)
-        if common >= MIN_COMMON or answer and common >= MIN_COMMON_WITH_ANSWER:
-            best[which] = max(best.get(which, (0.0, 0.0, False)), (common, float(cosine[k, p]), answer))
-    for which, (common, near_by, answer) in best.items():
-        yield index.items[which].item_id, near_by, common, answer
+    known = index.known[bucket]
+    latent = np.where(known >= 0, index.weight[bucket], 0)[:, None] * index.space[known]
+    sums = np.concatenate([np.zeros((1, latent.shape[1])), np.cumsum(latent, axis=0, dtype=np.float64)])
+    width = min(width, len(words))
+    return float((_unit(sums[width:] - sums[:-width]) @ index.passages[index.owner == which].T).max())
 
 
 def _search(documents: DataFrame, index: Index) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        square = index.weight ** 2
+        rare = np.zeros(1 << BUCKET_BITS, bool)
+        rare[_bucket(index.rare)] = True
+        places = functools.cache(lambda which: _places(index.items[which].words))
         for batch in batches:
             ids = batch["doc_id"].to_pylist()
             out = []
-            for first, last, data, offsets in text_blocks(batch["text"]):
+            for first, _, data, offsets in text_blocks(batch["text"]):
                 words, before, _ = word_hashes(data, offsets, ALPHANUMERIC)
-                bucket = _bucket(words)
-                mass = np.concatenate([[0], np.cumsum(square[bucket])])
-                known = np.concatenate([[0], np.cumsum(np.where(index.known[bucket] >= 0, square[bucket], 0))])
-                for k in range(last - first):
-                    a, b = before[k], before[k + 1]
-                    if a == b:
+                best: dict[tuple[int, int], tuple[float, bool, int, int]] = {}
+                for text, which, a, b in zip(*(c.tolist() for c in _candidates(words, before, index, rare))):
+                    item = index.items[which]
+                    common = _common(places(which), len(item.words), words[a:b].tolist()) / len(item.words)
+                    if common < (MIN_COMMON_WITH_ANSWER if len(item.answer) else MIN_COMMON):
                         continue
-                    s = _starts(b - a) + a
-                    e = np.minimum(s + WIDTH, b)
-                    s = s[known[e] - known[s] >= MIN_KNOWN * (mass[e] - mass[s])] - a
-                    if len(s):
-                        out += [(ids[first + k], *m) for m in _matches(words[a:b], s, index)]
+                    answer = _contains(words[a:b], item.answer)
+                    if answer or common >= MIN_COMMON:
+                        best[text, which] = max(best.get((text, which), (0.0, False, 0, 0)), (common, answer, a, b))
+                out += [(ids[first + text], index.items[which].item_id, _cosine(words[a:b], which, index), common, answer)
+                        for (text, which), (common, answer, a, b) in best.items()]
             if out:
                 yield pa.record_batch([pa.array(c) for c in zip(*out)], ["doc_id", "item_id", "cosine", "common", "answer"])
 

@@ -225,6 +225,26 @@ def test_benchmark_items_are_found(spark):
     assert decontamination.find_contaminated(docs, benchmark.limit(0)).collect() == []
 
 
+def test_short_benchmark_items_are_found_among_rare_words(spark):
+    """Every word around the items stands nowhere else; half of the copies keep 60 % of the words and the answer."""
+    rng = random.Random(8)
+    words = ["".join(rng.choice("abcdefghij") for _ in range(5)) for _ in range(300)]
+    fresh = (f"only{k}" for k in itertools.count())
+    items = [f"{sentence(rng, words, 12)}. {sentence(rng, words, 4)}." for _ in range(20)]
+    texts = []
+    for k, item in enumerate(items):
+        kept = item.split()
+        for place in rng.sample(range(12), 6 * (k % 2)):
+            kept[place] = next(fresh)
+        around = list(itertools.islice(fresh, 100))
+        place = rng.randint(0, 100)
+        texts.append(" ".join([*around[:place], *kept, *around[place:]]))
+    plain = [sentence(rng, words, 100) for _ in range(200)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = decontamination.find_contaminated(table(spark, [*texts, *plain]), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(k, k) for k in range(20)]
+
+
 def test_longest_common_subsequence():
     rng = np.random.default_rng(1)
     for _ in range(50):
