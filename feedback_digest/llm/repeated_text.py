@@ -6,7 +6,9 @@ anchors at equal places. Neighbouring windows with one anchor form a segment, ab
 bytes. Of equal segments only the first stays, which settles most repeats; those in one block of
 texts are settled before the shuffle, so a passage that a third of all documents share reaches its
 task once for each block. Suffixes are sorted only where different segments share an anchor, at the
-edges of repeats.
+edges of repeats. Where more than ``CROWD`` segments share one, as around a line that many documents
+have, each window goes by its own hash instead, and the first of equal ones is found by an aggregate
+that tasks begin before the shuffle.
 
 That sort is deep-shallow: a multikey sort orders the suffixes by eight-byte symbols down to a
 shallow depth, and each group that is still tied there is split by a blind trie, which compares its
@@ -37,6 +39,8 @@ ANCHOR = 24
 SHALLOW = 32
 #: Suffixes sorted at once.
 SUFFIXES = 400_000
+#: Most segments with one anchor that are sorted together: about SUFFIXES suffixes.
+CROWD = 10_000
 
 SEGMENTS = "doc_id long, anchor long, content long, start int, windows int, shift int, repeat boolean"
 SPANS = "doc_id long, first int, last int"
@@ -116,6 +120,19 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                   ["doc_id", "anchor", "start", "windows", "shift", "content"])
 
 
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash and place of every window of the given segments."""
+    for batch in batches:
+        ids, start, count = (batch[c].to_numpy() for c in ("doc_id", "start", "windows"))
+        data = np.frombuffer(b"".join(batch["content"].to_pylist()), np.uint8)
+        begins = np.cumsum(count + LENGTH - 1) - (count + LENGTH - 1)
+        segment = np.repeat(np.arange(len(ids)), count)
+        step = np.arange(len(segment)) - np.repeat(np.cumsum(count) - count, count)
+        at = begins[segment] + step
+        yield pa.record_batch([pa.array(hash_spans(data, (at, at + LENGTH))[0].view(np.int64)), pa.array(ids[segment]),
+                               pa.array((start[segment] + step).astype(np.int32))], ["hash", "doc_id", "first"])
+
+
 def _regrouped(group: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order of the rows by group and keys, and the new group of each ordered row."""
     order = np.lexsort((*keys[::-1], group))
@@ -209,7 +226,35 @@ def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield spans
 
 
-def repeated_spans(documents: DataFrame) -> DataFrame:
+def _bytes_of(segments: DataFrame, texts: DataFrame) -> DataFrame:
+    """``segments`` with their bytes as ``content``."""
+    listed = segments.groupBy("doc_id").agg(
+        F.collect_list(F.struct("anchor", "start", "windows", "shift")).alias("segments"))
+    return texts.join(listed, "doc_id").select("doc_id", "text", "segments").mapInArrow(
+        _cut_out, "doc_id long, anchor long, start int, windows int, shift int, content binary")
+
+
+def _covered_in_crowds(segments: DataFrame, texts: DataFrame) -> DataFrame:
+    """Spans of windows that have an equal one at an earlier place, however many share an anchor."""
+    windows = stored(_bytes_of(segments, texts).mapInArrow(_windows, "hash long, doc_id long, first int"), "windows")
+    place = F.struct("doc_id", "first")
+    heads = (windows.groupBy("hash").agg(F.min(place).alias("head"), F.max(place).alias("tail"))
+             .filter("head < tail").select("hash", "head"))
+    return windows.join(heads, "hash").filter(place > F.col("head")).select(
+        "doc_id", "first", (F.col("first") + LENGTH).alias("last"))
+
+
+def by_crowd(segments: DataFrame, crowd: int) -> tuple[DataFrame, DataFrame | None]:
+    """``segments`` whose anchor at most ``crowd`` of them have, and the others, if there are any."""
+    # One anchor for more than ``crowd`` segments, so this is a small table.
+    crowded = stored(segments.groupBy("anchor").count().filter(F.col("count") > crowd).select("anchor"), "crowds")
+    if crowded.isEmpty():
+        return segments, None
+    return (segments.join(F.broadcast(crowded), "anchor", "left_anti"),
+            segments.join(F.broadcast(crowded), "anchor", "left_semi"))
+
+
+def repeated_spans(documents: DataFrame, crowd: int = CROWD) -> DataFrame:
     """(doc_id, first, last): byte ranges [first, last) that an earlier occurrence covers. They may
     overlap and repeat."""
     texts = documents.select("doc_id", "text").filter(F.col("doc_id").isNotNull())
@@ -222,12 +267,10 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
                     .drop("content", "head", "mixed"), "segments")
     whole = judged.filter("repeat").select(
         "doc_id", F.col("start").alias("first"), (F.col("start") + F.col("windows") + LENGTH - 1).alias("last"))
-    edges = (judged.filter("NOT repeat").groupBy("doc_id")
-             .agg(F.collect_list(F.struct("anchor", "start", "windows", "shift")).alias("segments")))
-    sorted_edges = (texts.join(edges, "doc_id").select("doc_id", "text", "segments").mapInArrow(
-        _cut_out, "doc_id long, anchor long, start int, windows int, shift int, content binary")
-        .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_edges, SPANS))
-    return whole.unionByName(sorted_edges)
+    few, many = by_crowd(judged.filter("NOT repeat"), crowd)
+    sorted_edges = _bytes_of(few, texts).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_edges, SPANS)
+    spans = whole.unionByName(sorted_edges)
+    return spans if many is None else spans.unionByName(_covered_in_crowds(many, texts))
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:

@@ -117,6 +117,24 @@ def test_repeats_match_brute_force(spark, texts):
     assert got == dict(enumerate(removed_by_brute_force(texts)))
 
 
+def test_repeats_around_a_line_that_many_documents_have(spark):
+    """No task sorts more segments with one anchor than allowed, and the result is the same."""
+    rng = random.Random(9)
+    words = ["".join(rng.choice("abcdefg") for _ in range(5)) for _ in range(900)]
+    line, passage = sentence(rng, words, 10), sentence(rng, words, 40)
+    texts = [f"{sentence(rng, words, 20)} {(line, passage)[k % 2]} {sentence(rng, words, 20)}" for k in range(120)]
+    docs = table(spark, texts)
+    gone = [set() for _ in texts]
+    for r in repeated_text.repeated_spans(docs, crowd=10).collect():
+        gone[r.doc_id].update(range(r.first, r.last))
+    kept = [bytes(b for k, b in enumerate(t.encode()) if k not in g) for t, g in zip(texts, gone)]
+    assert kept == removed_by_brute_force(texts)
+    segments = spark.createDataFrame([(k, k % 7 if k < 21 else 7) for k in range(60)], "doc_id long, anchor long")
+    few, many = repeated_text.by_crowd(segments, 10)
+    assert sorted(r.doc_id for r in few.collect()) == list(range(21))
+    assert sorted(r.doc_id for r in many.collect()) == list(range(21, 60))
+
+
 def test_repeats_over_pieces_of_a_long_text(spark, texts, monkeypatch):
     """Small blocks cut texts into many pieces; the result is the same."""
     import pyarrow as pa
