@@ -22,52 +22,59 @@ import pyarrow as pa
 from feedback_digest.llm.byte_words import ALPHANUMERIC, hash_spans, mix, text_blocks, word_hashes
 
 SAMPLES = 64
-#: Terms are hashed into this many buckets, for which the random numbers are drawn once.
-BUCKET_BITS = 17
+#: A term's random numbers are sums of entries of tables with so many rows, picked by separate bits of its hash.
+TABLE_BITS = 14
+#: Terms of a text that are sampled at once.
+TERMS = 4096
 
 
 @functools.cache
-def _draws() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each bucket and sample: r ~ Gamma(2, 1), ln c with c ~ Gamma(2, 1), b ~ Uniform(0, 1)."""
+def _tables() -> tuple[np.ndarray, ...]:
+    """Four tables of exponential variables and one of uniform ones, a column for each sample."""
     random = np.random.default_rng(1)
-    shape = (1 << BUCKET_BITS, SAMPLES)
-    return (random.standard_gamma(2, shape, np.float32), np.log(random.standard_gamma(2, shape, np.float32)),
-            random.random(shape, np.float32))
-
-
-def _weighted_terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct (text, bucket) and their weights; every text has at least one."""
-    words, before, _ = word_hashes(data, offsets, ALPHANUMERIC)
-    n = len(offsets) - 1
-    text = np.repeat(np.arange(n), np.diff(before))
-    pairs = mix(words[:-1] * np.uint64(3) + words[1:])
-    joined = text[:-1] == text[1:]
-    bare = np.flatnonzero(np.diff(before) == 0)
-    whole = hash_spans(data, (offsets[bare], offsets[bare + 1]))[0] if len(data) else np.zeros(len(bare), np.uint64)
-    owner = np.concatenate([text, text[:-1][joined], bare]).astype(np.uint64)
-    term = np.concatenate([words, pairs[joined], whole]) >> np.uint64(64 - BUCKET_BITS)
-    keys, weight = np.unique((owner << np.uint64(BUCKET_BITS)) + term, return_counts=True)
-    return (keys >> np.uint64(BUCKET_BITS)).astype(np.int64), \
-        (keys & np.uint64((1 << BUCKET_BITS) - 1)).astype(np.int64), weight
+    shape = (1 << TABLE_BITS, SAMPLES)
+    return (*(random.standard_exponential(shape, np.float32) for _ in range(4)), random.random(shape, np.float32))
+
+
+def _draws(term: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each term and sample: r ~ Gamma(2, 1), ln c with c ~ Gamma(2, 1), b ~ Uniform(0, 1)."""
+    more = mix(term + np.uint64(1))
+    rows = [(bits >> np.uint64(shift) & np.uint64((1 << TABLE_BITS) - 1)).astype(np.int64)
+            for bits, shift in ((term, 0), (term, 20), (term, 40), (more, 0), (more, 20))]
+    r1, r2, c1, c2, b = (table[row] for table, row in zip(_tables(), rows))
+    return r1 + r2, np.log(c1 + c2), b
+
+
+def _sampled(term: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """One signature from the distinct terms of a text and their weights."""
+    at = np.arange(SAMPLES)
+    least = np.full(SAMPLES, np.inf, np.float32)
+    out = np.zeros(SAMPLES, np.uint64)
+    for first in range(0, len(term), TERMS):
+        own = term[first:first + TERMS]
+        r, log_c, b = _draws(own)
+        level = np.floor(np.log(weight[first:first + TERMS]).astype(np.float32)[:, None] / r + b)
+        value = log_c - r * (level - b + 1)
+        drawn = value.argmin(axis=0)
+        less = value[drawn, at] < least
+        least = np.where(less, value[drawn, at], least)
+        out = np.where(less, mix(own[drawn] + mix(level[drawn, at].astype(np.uint64) + np.uint64(1))), out)
+    return out >> np.uint64(48)
 
 
 def signatures(texts: pa.Array) -> np.ndarray:
     """Signature of each text: SAMPLES numbers of 16 bits."""
-    r_all, log_c, b_all = _draws()
     out = np.zeros((len(texts), SAMPLES), np.uint16)
     for first, _, data, offsets in text_blocks(texts):
-        text, term, weight = _weighted_terms(data, offsets)
-        cuts = np.searchsorted(text, np.arange(len(offsets)))
-        log_weight = np.log(weight).astype(np.float32)[:, None]
+        words, before, _ = word_hashes(data, offsets, ALPHANUMERIC)
         for k in range(len(offsets) - 1):
-            own = slice(cuts[k], cuts[k + 1])
-            r = r_all[term[own]]
-            level = np.floor(log_weight[own] / r + b_all[term[own]])
-            drawn = (log_c[term[own]] - r * (level - b_all[term[own]] + 1)).argmin(axis=0)
-            at = np.arange(SAMPLES)
-            sample = term[own][drawn].astype(np.uint64) << np.uint64(32)
-            sample += level[drawn, at].astype(np.int32).astype(np.uint32)
-            out[first + k] = mix(sample + np.uint64(1)) >> np.uint64(48)
+            own = words[before[k]:before[k + 1]]
+            if len(own):
+                terms = np.concatenate([own, mix(own[:-1] * np.uint64(3) + own[1:])])
+            else:
+                text = data[offsets[k]:offsets[k + 1]]
+                terms = hash_spans(text, (np.array([0]), np.array([len(text)])))[0]
+            out[first + k] = _sampled(*np.unique(terms, return_counts=True))
     return out
 
 

@@ -177,6 +177,17 @@ def test_fingerprint_likeness_is_generalised_jaccard():
         assert abs(fingerprints.likeness(a, b) - exact) < 0.2
 
 
+def test_fingerprints_of_very_long_texts():
+    """Texts without a common term are not alike, and half of the terms in common count as such."""
+    import pyarrow as pa
+
+    a, b = (" ".join(f"{name}{k}" for k in range(100_000)) for name in "ab")
+    half = " ".join([a[:len(a) // 2], b[:len(b) // 2]])
+    first, second, third = fingerprints.signatures(pa.array([a, b, half]))
+    assert fingerprints.likeness(first, second) < 0.02
+    assert abs(fingerprints.likeness(first, third) - 1 / 3) < 0.2
+
+
 def ranks():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
