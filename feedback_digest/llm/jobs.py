@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedback_digest import session
 from feedback_digest.llm import (
     decontamination, edited_copies, jaccard_join, language_id, license_scan, packing, repeated_text,
-    sharding, toxicity, url_filter,
+    secret_scan, sharding, toxicity, url_filter, whitening,
 )
 from feedback_digest.llm.tables import read, stored
 
@@ -114,3 +114,19 @@ def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_text.remove_repeats(read(spark, folder, "documents")).select(
         "doc_id", (F.octet_length("kept") + size).cast("long").alias("n_bytes"), size.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document: how many of each known form, their places, and all places with those
+    of strings that only look random."""
+    known = F.col("known")
+    counts = [F.size(F.filter(known, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in secret_scan.BASE_KINDS]
+    return secret_scan.find_secrets(read(spark, folder, "documents")).select(
+        "doc_id", *counts, F.sha2(secret_scan.listed(secret_scan.by_place(known)), 256).alias("base_sha256"),
+        secret_scan.listed(secret_scan.by_place(F.concat(known, "random"))).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The leading principal components of each embedding, each scaled to unit variance."""
+    return whitening.whiten(read(spark, folder, "embeddings"), "vec_id", "embedding")
