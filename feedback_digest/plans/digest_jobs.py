@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedback_digest import session
 from feedback_digest.operators import digests, reviews, sampling
-from feedback_digest.sources import tables
+from feedback_digest.sources import review_store, tables
 from feedback_digest.settings import DEFAULTS
 
 AS_OF = dt.date(2024, 1, 31)
@@ -21,7 +21,7 @@ AS_OF = dt.date(2024, 1, 31)
 
 def eligible_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Current versions with product, rating and comment present."""
-    return reviews.commented(reviews.current_reviews(tables.read_reviews(spark, folder)))
+    return reviews.commented(review_store.current_reviews(spark, folder))
 
 
 def review_digests(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
@@ -34,11 +34,13 @@ def review_digests(spark: SparkSession, folder: str, path: str | None = None) ->
 
 def digests_for(spark: SparkSession, folder: str, sku=None) -> DataFrame:
     """One digest per product from the proportional sample; optionally one named product."""
-    raw = tables.read_reviews(spark, folder)
-    if sku is not None and sku != "":
-        raw = reviews.versions_of_product(raw, sku)
-    eligible = sampling.for_product(reviews.commented(reviews.current_reviews(raw)), sku)
-    return digests.digests_from_sample(sampling.proportional_sample(eligible))
+    named = sku is not None and sku != ""
+    if named and not review_store.in_folder(spark, folder).exists():
+        versions = reviews.versions_of_product(tables.read_reviews(spark, folder), sku)
+        eligible = reviews.commented(reviews.current_reviews(versions))
+    else:
+        eligible = eligible_reviews(spark, folder)
+    return digests.digests_from_sample(sampling.proportional_sample(sampling.for_product(eligible, sku)))
 
 
 def single_product_digest(spark: SparkSession, folder: str,
@@ -58,7 +60,7 @@ def stratum_quotas(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    current = reviews.current_reviews(tables.read_reviews(spark, folder))
+    current = review_store.current_reviews(spark, folder)
     return sampling.rating_distribution(current)
 
 

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedback_digest.operators import copies, extractive, reviews, sampling, text_models, vocabulary
 from feedback_digest.plans.text_jobs import digest_sample
-from feedback_digest.sources import tables
+from feedback_digest.sources import review_store, tables
 
 
 def _current(spark: SparkSession, folder: str) -> DataFrame:
-    return reviews.current_reviews(tables.read_reviews(spark, folder))
+    return review_store.current_reviews(spark, folder)
 
 
 def copied_comments(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from feedback_digest import session
 from feedback_digest.functions.time import session_time_zone
 from feedback_digest.operators import reports, reviews
-from feedback_digest.sources import tables
+from feedback_digest.sources import review_store, tables
 
 
 def _current(spark: SparkSession, folder: str) -> DataFrame:
-    return reviews.current_reviews(tables.read_reviews(spark, folder))
+    return review_store.current_reviews(spark, folder)
 
 
 def top_products_by_volume(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:

@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from feedback_digest import session
 from feedback_digest.functions.text import nfc, normal_form, review_terms, strip_space
 from feedback_digest.functions.time import ntz_as_utc, session_time_zone, utc_timestamp_literal
-from feedback_digest.operators import reviews, summaries
+from feedback_digest.operators import mentions, summaries
 from feedback_digest.plans.run_jobs import listed, load_product_list
-from feedback_digest.sources import tables
+from feedback_digest.sources import review_store, tables
 
 AS_OF = dt.date(2024, 1, 31)
 
 
 def _current(spark: SparkSession, folder: str) -> DataFrame:
-    return reviews.current_reviews(tables.read_reviews(spark, folder))
+    return review_store.current_reviews(spark, folder)
 
 
 def summary_freshness_lag(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,21 +65,21 @@ def repair_product_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_daily_reviews(spark: SparkSession, folder: str, cutoff: dt.datetime = dt.datetime(2024, 1, 31)) -> DataFrame:
-    """What the delivery since ``cutoff`` changed in the stored table of current reviews, one row for
-    each delivered review.
-
-    Only delivered reviews are judged anew, from all their versions, so merging a delivery twice
-    gives the same table. The merged table is written beside the one before."""
+    """What the delivery since ``cutoff`` changed in the stored table of reviews, one row for each
+    delivered review. The table is first filled with what had arrived before, in a fresh folder."""
     feed = tables.read_reviews(spark, folder)
     early = F.col("ingested_at") < utc_timestamp_literal(cutoff)
-    work = session.new_work_dir(spark, "merged-reviews")
-    before = tables.write_table(reviews.latest_versions(feed.filter(early)), os.path.join(work, "before"))
-    delivered = feed.filter(~early).select("review_id").distinct()
-    now = tables.write_table(reviews.latest_versions(feed.join(delivered, "review_id", "left_semi")),
-                             os.path.join(work, "delivered"))
-    before.join(now, "review_id", "left_anti").unionByName(now).write.parquet(os.path.join(work, "after"))
-
-    old, new = before.alias("old"), now.alias("new")
+    store = review_store.ReviewStore(spark, os.path.join(session.new_work_dir(spark, "merged-reviews"), review_store.NAME))
+    store.merge(feed.filter(early))
+    return merge_delivery(store, feed.filter(~early))
+
+
+def merge_delivery(store: review_store.ReviewStore, delivery: DataFrame) -> DataFrame:
+    """Merge a delivery into the store and tell, for each delivered review, what it changed."""
+    before = store.rows()
+    touched = store.merge(delivery)
+    old = before.filter("valid_to IS NULL").alias("old")  # still the files from before the merge
+    new = store.current(touched).join(delivery.select("review_id").distinct(), "review_id", "left_semi").alias("new")
     same = F.lit(True)
     for name in ("sku", "user_id", "rating", "comment", "review_date"):
         same = same & F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}"))
@@ -109,22 +109,25 @@ def publish_product_pages(spark: SparkSession, folder: str) -> DataFrame:
     return tables.write_table(pages, os.path.join(session.new_work_dir(spark, "product-pages"), "pages"))
 
 
-def summary_grounding_check(spark: SparkSession, folder: str) -> DataFrame:
-    """How many of a product's reviews mention each theme and feature of its latest summary, whole
-    words and without regard to case, spacing or accent form."""
+def named_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """(sku, kind, term) of the themes and features that each product's latest summary names."""
     latest = summaries.latest_per_product(tables.read_summary_history(spark, folder))
     named = [latest.select("sku", F.lit(kind).alias("kind"), F.explode(column).alias("element"))
              for kind, column in (("theme", "key_themes"), ("feature", "standout_features"))]
-    terms = named[0].unionByName(named[1]).select("sku", "kind", normal_form(F.col("element")).alias("term")) \
+    return named[0].unionByName(named[1]).select("sku", "kind", normal_form(F.col("element")).alias("term")) \
         .filter("term != ''").distinct()
+
+
+def summary_grounding_check(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of a product's reviews mention each theme and feature of its latest summary, whole
+    words and without regard to case, spacing or accent form."""
+    terms = named_terms(spark, folder)
     texts = _current(spark, folder).filter("sku IS NOT NULL AND comment IS NOT NULL").select(
         "sku", normal_form(F.col("comment")).alias("text"))
-    literal = F.regexp_replace("term", r"([^\p{L}\p{N}\p{M} ])", r"\\$1")
-    pattern = F.concat(F.lit(r"(?<!\p{L})"), literal, F.lit(r"(?!\p{L})"))
-    mentions = texts.join(terms, "sku").filter(F.regexp_like("text", pattern)) \
+    found = texts.join(terms, "sku").filter(mentions.mentions(F.col("text"), F.col("term"))) \
         .groupBy("sku", "kind", "term").agg(F.count("*").alias("mentions"))
     return (terms.join(texts.groupBy("sku").agg(F.count("*").alias("reviews")), "sku", "left")
-            .join(mentions, ["sku", "kind", "term"], "left").fillna(0, ["reviews", "mentions"])
+            .join(found, ["sku", "kind", "term"], "left").fillna(0, ["reviews", "mentions"])
             .select("sku", "kind", "term", "reviews", "mentions", (F.col("mentions") > 0).alias("supported")))
 
 
