@@ -4,19 +4,14 @@ Working out current versions from the raw feed shuffles all of it by review id.
 when rows arrive: jobs read current reviews, or those of any past moment, with a filter and no shuffle.
 
 Reviews lie in blocks of consecutive ids. Ids follow arrival, so a delivery touches the newest blocks
-and those of older reviews that it edits; only these are read and written again, each into a folder of
-its own. A merge counts once its blocks are listed in ``merges``, so one that was cut off leaves no
-trace, and readers that started before it keep seeing the files they began with. Replaced files stay
-until the table's owner removes them.
+and those of older reviews that it edits; only these are read and written again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
-import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +19,7 @@ from pyspark.sql import types as T
 from feedback_digest import schemas
 from feedback_digest.functions.time import utc_timestamp_literal
 from feedback_digest.operators import reviews
-from feedback_digest.sources import tables
+from feedback_digest.sources import blocks, tables
 
 #: Review ids in a block; a block is worked on by one task.
 BLOCK_IDS = 1 << 20
@@ -34,7 +29,6 @@ NAME = "review_store"
 
 VERSIONS = T.StructType([*schemas.REVIEWS.fields, T.StructField("valid_to", T.TimestampType()),
                          T.StructField("version", T.LongType()), T.StructField("versions", T.LongType())])
-LAYOUT = "block long, merge string"
 
 
 def with_periods(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -52,30 +46,15 @@ def with_periods(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 class ReviewStore:
     def __init__(self, spark: SparkSession, path: str, block_ids: int = BLOCK_IDS):
-        self.spark, self.path, self.block_ids = spark, path, block_ids
-        self._merges, self._blocks = os.path.join(path, "merges"), os.path.join(path, "blocks")
-
-    def _latest(self) -> dict[int, tuple[int, str]] | None:
-        """The number and name of the merge that last wrote each block; None without a store."""
-        try:
-            merges = self.spark.read.schema(f"number long, {LAYOUT}").parquet(self._merges)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
-        last = merges.groupBy("block").agg(F.max(F.struct("number", "merge")).alias("last"))
-        return {r.block: (r["last"].number, r["last"].merge) for r in last.collect()}  # a row for each million reviews
+        self.block_ids = block_ids
+        self._table = blocks.BlockTable(spark, path, VERSIONS)
 
     def exists(self) -> bool:
-        return self._latest() is not None
+        return self._table.latest() is not None
 
-    def rows(self, blocks: set[int] | None = None) -> DataFrame:
+    def rows(self, in_blocks: set[int] | None = None) -> DataFrame:
         """All versions, or those of some blocks."""
-        paths = [os.path.join(self._blocks, f"block={block}", f"merge={name}")
-                 for block, (_, name) in sorted((self._latest() or {}).items()) if blocks is None or block in blocks]
-        if not paths:
-            return self.spark.createDataFrame([], VERSIONS)
-        return self.spark.read.schema(VERSIONS).parquet(*paths)
+        return self._table.read(in_blocks)
 
     def merge(self, delivery: DataFrame) -> set[int]:
         """Add the rows of a delivery; returns the blocks that it touched. Adding rows again changes
@@ -83,20 +62,15 @@ class ReviewStore:
         block = F.floor(F.col("review_id") / self.block_ids)
         rows = delivery.select(*reviews.REVIEW_COLUMNS)
         touched = {r.block for r in rows.select(block.alias("block")).distinct().collect()}
-        number = 1 + max((n for n, _ in (self._latest() or {}).values()), default=0)
-        name = uuid.uuid4().hex
         # One shuffle, by block: what follows groups rows within blocks.
         together = rows.unionByName(self.rows(touched).select(*reviews.REVIEW_COLUMNS)) \
             .withColumn("block", block).repartition("block")
-        (with_periods(together, ["block", "review_id"]).withColumn("merge", F.lit(name))
-         .write.mode("append").partitionBy("block", "merge").parquet(self._blocks))
-        done = [(number, block, name) for block in sorted(touched)]
-        self.spark.createDataFrame(done, f"number long, {LAYOUT}").coalesce(1).write.mode("append").parquet(self._merges)
+        self._table.replace(with_periods(together, ["block", "review_id"]), touched)
         return touched
 
-    def current(self, blocks: set[int] | None = None) -> DataFrame:
+    def current(self, in_blocks: set[int] | None = None) -> DataFrame:
         """The current version of every review, with ``versions``."""
-        return self.rows(blocks).filter("valid_to IS NULL").select(*reviews.REVIEW_COLUMNS, "versions")
+        return self.rows(in_blocks).filter("valid_to IS NULL").select(*reviews.REVIEW_COLUMNS, "versions")
 
     def as_of(self, moment: dt.datetime) -> DataFrame:
         """The versions that were current at a moment."""

@@ -8,10 +8,14 @@ latest AS (
 ),
 named AS (SELECT unnest(key_themes) AS comment FROM latest),
 themes AS (SELECT DISTINCT {{normal_form}} AS theme FROM named WHERE {{normal_form}} <> ''),
+-- With its words in brackets, a term is found at whole words only; other edges need a closer look.
+marked AS (SELECT *, regexp_replace(text, '(\p{L}+)', '<\1>', 'g') AS bracketed FROM rated),
+terms AS (SELECT theme, regexp_replace(theme, '(\p{L}+)', '<\1>', 'g') AS bracketed FROM themes),
 found AS (
     SELECT r.sku, t.theme, count(*) AS mentions, sum(r.rating) AS stars
-    FROM rated r JOIN themes t
-      ON contains(r.text, t.theme) AND regexp_matches(r.text, '(^|[^\p{L}])' || regexp_escape(t.theme) || '([^\p{L}]|$)')
+    FROM marked r JOIN terms t ON contains(r.bracketed, t.bracketed)
+    WHERE (t.bracketed LIKE '<%' AND t.bracketed LIKE '%>')
+       OR regexp_matches(r.text, '(^|[^\p{L}])' || regexp_escape(t.theme) || '([^\p{L}]|$)')
     GROUP BY r.sku, t.theme
 ),
 totals AS (SELECT sku, count(*) AS n, sum(rating) AS stars FROM rated GROUP BY sku)

@@ -19,7 +19,7 @@ D = dt.datetime
 
 @pytest.mark.parametrize("name,table", [
     *itertools.product(["review_history", "audit_stored_summaries", "erase_reviewer_data", "rating_change_points"], ["sf001", "odd"]),
-    ("theme_rating_impact", "sf0001")])
+    ("theme_rating_impact", "sf001")])
 def test_job_matches_reference_sql(spark, request, name, table):
     folder = request.getfixturevalue(table)
     assert_same(getattr(history_jobs, name)(spark, folder), folder, sql.load(name))
