@@ -111,7 +111,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages that start earlier in the corpus."""
     size = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["last"] - span["first"])
-    return repeated_text.remove_repeats(read(spark, folder, "documents")).select(
+    return repeated_text.remove_repeats(read(spark, folder, "documents"), results=("kept", "removed")).select(
         "doc_id", (F.octet_length("kept") + size).cast("long").alias("n_bytes"), size.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
 

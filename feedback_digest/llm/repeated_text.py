@@ -7,8 +7,9 @@ bytes. Of equal segments only the first stays, which settles most repeats; those
 texts are settled before the shuffle, so a passage that a third of all documents share reaches its
 task once for each block. Suffixes are sorted only where different segments share an anchor, at the
 edges of repeats. Where more than ``CROWD`` segments share one, as around a line that many documents
-have, each window goes by its own hash instead, and the first of equal ones is found by an aggregate
-that tasks begin before the shuffle.
+have, windows are compared by their hashes instead: first in stretches of ``STRETCH``, which settles most,
+then one by one. The first of equal ones is found by
+aggregates that tasks begin before the shuffle.
 
 That sort is deep-shallow: a multikey sort orders the suffixes by eight-byte symbols down to a
 shallow depth, and each group that is still tied there is split by a blind trie, which compares its
@@ -23,6 +24,7 @@ ids count as one document: they lose the same bytes and don't repeat each other.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,7 @@ from pyspark.sql.types import StructType
 
 from feedback_digest.llm.byte_words import BLOCK_BYTES, hash_spans, mix, text_blocks
 from feedback_digest.llm.grouped import groups
-from feedback_digest.llm.tables import stored
+from feedback_digest.llm.tables import small, stored
 
 LENGTH = 100
 ANCHOR = 24
@@ -41,6 +43,8 @@ SHALLOW = 32
 SUFFIXES = 400_000
 #: Most segments with one anchor that are sorted together: about SUFFIXES suffixes.
 CROWD = 10_000
+#: Neighbouring windows of a crowd that are first looked at together.
+STRETCH = 8
 
 SEGMENTS = "doc_id long, anchor long, content long, start int, windows int, shift int, repeat boolean"
 SPANS = "doc_id long, first int, last int"
@@ -71,39 +75,57 @@ def _repeats(doc: np.ndarray, start: np.ndarray, content: np.ndarray) -> np.ndar
     return found
 
 
+class Found(NamedTuple):
+    """Segments in a piece of text: its bytes, and for each segment the document, its place there and in
+    the piece, its number of windows, the hash of its anchor and where that lies in the first window,
+    the hash of all its bytes, and whether an equal one is earlier in the same piece."""
+    data: np.ndarray
+    doc: np.ndarray
+    place: np.ndarray
+    start: np.ndarray
+    windows: np.ndarray
+    anchor: np.ndarray
+    shift: np.ndarray
+    content: np.ndarray
+    repeat: np.ndarray
+
+
+def _in_pieces(batch: pa.RecordBatch) -> Iterator[Found]:
+    ids = batch["doc_id"].to_numpy()
+    for row, _, data, offsets in text_blocks(batch["text"]):
+        # A longer text than a block comes alone; its pieces overlap, so that no window is lost.
+        for piece in range(0, max(len(data) - LENGTH + 1, 0), BLOCK_BYTES):
+            part = data[piece:piece + BLOCK_BYTES + LENGTH - 1]
+            place = np.arange(len(part) - ANCHOR + 1)
+            hashes = hash_spans(part, (place, place + ANCHOR))[0]
+            anchor = _least_anchor(hashes, LENGTH - ANCHOR + 1)
+            window = np.arange(len(anchor))
+            text = np.searchsorted(offsets, window + piece, side="right") - 1
+            inside = window + piece + LENGTH <= offsets[text + 1]
+            window, anchor, text = window[inside], anchor[inside], text[inside]
+            if not len(window):
+                continue
+            new = np.ones(len(window), bool)
+            new[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
+            first = np.flatnonzero(new)
+            count = np.diff(np.append(first, len(window)))
+            start, anchor, text = window[first], anchor[first], text[first]
+            content = hash_spans(part, (start, start + count + LENGTH - 1))[0]
+            content = mix(content + (anchor - start).astype(np.uint64))
+            doc, place = ids[text + row], start + piece - offsets[text]
+            yield Found(part, doc, place, start, count, hashes[anchor], anchor - start, content, _repeats(doc, place, content))
+
+
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [c.split()[0] for c in SEGMENTS.split(", ")]
-    for batch in batches:
-        ids = batch["doc_id"].to_numpy()
-        for row, _, data, offsets in text_blocks(batch["text"]):
-            # A longer text than a block comes alone; its pieces overlap, so that no window is lost.
-            for piece in range(0, max(len(data) - LENGTH + 1, 0), BLOCK_BYTES):
-                part = data[piece:piece + BLOCK_BYTES + LENGTH - 1]
-                place = np.arange(len(part) - ANCHOR + 1)
-                hashes = hash_spans(part, (place, place + ANCHOR))[0]
-                anchor = _least_anchor(hashes, LENGTH - ANCHOR + 1)
-                window = np.arange(len(anchor))
-                text = np.searchsorted(offsets, window + piece, side="right") - 1
-                inside = window + piece + LENGTH <= offsets[text + 1]
-                window, anchor, text = window[inside], anchor[inside], text[inside]
-                if not len(window):
-                    continue
-                new = np.ones(len(window), bool)
-                new[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
-                first = np.flatnonzero(new)
-                count = np.diff(np.append(first, len(window)))
-                start, anchor, text = window[first], anchor[first], text[first]
-                content = hash_spans(part, (start, start + count + LENGTH - 1))[0]
-                content = mix(content + (anchor - start).astype(np.uint64))
-                doc, place = ids[text + row], start + piece - offsets[text]
-                repeat = _repeats(doc, place, content)
-                # A settled segment needs no other one beside it and may go to any task.
-                spread = mix(content + doc.astype(np.uint64) + (place.astype(np.uint64) << np.uint64(32)))
-                yield pa.record_batch([
-                    pa.array(doc), pa.array(np.where(repeat, spread, hashes[anchor]).view(np.int64)),
-                    pa.array(content.view(np.int64)), pa.array(place.astype(np.int32)),
-                    pa.array(count.astype(np.int32)), pa.array((anchor - start).astype(np.int32)),
-                    pa.array(repeat)], names)
+    for found in (found for batch in batches for found in _in_pieces(batch)):
+        # A settled segment needs no other one beside it and may go to any task.
+        spread = mix(found.content + found.doc.astype(np.uint64) + (found.place.astype(np.uint64) << np.uint64(32)))
+        yield pa.record_batch([
+            pa.array(found.doc), pa.array(np.where(found.repeat, spread, found.anchor).view(np.int64)),
+            pa.array(found.content.view(np.int64)), pa.array(found.place.astype(np.int32)),
+            pa.array(found.windows.astype(np.int32)), pa.array(found.shift.astype(np.int32)),
+            pa.array(found.repeat)], names)
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,17 +142,34 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                   ["doc_id", "anchor", "start", "windows", "shift", "content"])
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash and place of every window of the given segments."""
-    for batch in batches:
-        ids, start, count = (batch[c].to_numpy() for c in ("doc_id", "start", "windows"))
-        data = np.frombuffer(b"".join(batch["content"].to_pylist()), np.uint8)
-        begins = np.cumsum(count + LENGTH - 1) - (count + LENGTH - 1)
-        segment = np.repeat(np.arange(len(ids)), count)
+def _stretches(batches: Iterator[pa.RecordBatch], crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Windows with crowded anchors, in stretches that begin at common places beside their anchor: the
+    hash of the bytes that all windows of the stretch would have, that of all its bytes, and that of
+    each window."""
+    for found in (found for batch in batches for found in _in_pieces(batch)):
+        # Of equal segments in a piece, the first stands for all.
+        wanted = np.isin(found.anchor, crowded) & ~found.repeat
+        start, count, shift = found.start[wanted], found.windows[wanted], found.shift[wanted]
+        segment = np.repeat(np.arange(len(start)), count)
+        if not len(segment):
+            continue
         step = np.arange(len(segment)) - np.repeat(np.cumsum(count) - count, count)
-        at = begins[segment] + step
-        yield pa.record_batch([pa.array(hash_spans(data, (at, at + LENGTH))[0].view(np.int64)), pa.array(ids[segment]),
-                               pa.array((start[segment] + step).astype(np.int32))], ["hash", "doc_id", "first"])
+        at, beside = start[segment] + step, shift[segment] - step
+        new = np.ones(len(segment), bool)
+        new[1:] = (segment[1:] != segment[:-1]) | (beside[1:] // STRETCH != beside[:-1] // STRETCH)
+        first = np.flatnonzero(new)
+        edges = np.append(first, len(segment))
+        # Each window of a stretch has these bytes, so they are there even if the segment ends within it.
+        common = at[first] + beside[first] % STRETCH
+        common, whole, windows = hash_spans(found.data, (common, common + LENGTH - STRETCH + 1),
+                                            (at[first], at[edges[1:] - 1] + LENGTH), (at, at + LENGTH))
+        place = beside[first].astype(np.uint64)
+        yield pa.record_batch([
+            pa.array(mix(common + place // np.uint64(STRETCH)).view(np.int64)), pa.array(mix(whole + place).view(np.int64)),
+            pa.array(found.doc[wanted][segment[first]]),
+            pa.array((found.place[wanted][segment] + step)[first].astype(np.int32)),
+            pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(windows.view(np.int64)))],
+            ["common", "whole", "doc_id", "start", "hashes"])
 
 
 def _regrouped(group: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -234,24 +273,37 @@ def _bytes_of(segments: DataFrame, texts: DataFrame) -> DataFrame:
         _cut_out, "doc_id long, anchor long, start int, windows int, shift int, content binary")
 
 
-def _covered_in_crowds(segments: DataFrame, texts: DataFrame) -> DataFrame:
-    """Spans of windows that have an equal one at an earlier place, however many share an anchor."""
-    windows = stored(_bytes_of(segments, texts).mapInArrow(_windows, "hash long, doc_id long, first int"), "windows")
-    place = F.struct("doc_id", "first")
-    heads = (windows.groupBy("hash").agg(F.min(place).alias("head"), F.max(place).alias("tail"))
-             .filter("head < tail").select("hash", "head"))
-    return windows.join(heads, "hash").filter(place > F.col("head")).select(
-        "doc_id", "first", (F.col("first") + LENGTH).alias("last"))
+def _shared(rows: DataFrame, key: str, first: str) -> DataFrame:
+    """Keys that more than one place has, each with the first one."""
+    place = F.struct("doc_id", first)
+    return rows.groupBy(key).agg(F.min(place).alias("head"), F.max(place).alias("tail")).filter("head < tail").select(key, "head")
+
+
+def _covered_in_crowds(crowded: DataFrame, texts: DataFrame) -> DataFrame:
+    """Spans of windows that have an equal one at an earlier place, for anchors that many segments have.
+
+    Texts are read again instead of being shuffled. Of equal stretches only the first is taken apart."""
+    anchors = np.array([r.anchor for r in crowded.collect()], np.int64).view(np.uint64)
+    stretches = stored(texts.mapInArrow(lambda batches: _stretches(batches, anchors),
+                                        "common long, whole long, doc_id long, start int, hashes array<long>"), "stretches")
+    shared = stretches.join(small(stored(_shared(stretches, "common", "start").select("common"), "common-stretches")),
+                            "common", "left_semi").drop("common")
+    judged = stored(shared.join(small(stored(_shared(shared, "whole", "start"), "first-stretches")), "whole", "left")
+                    .withColumn("repeat", F.coalesce(F.struct("doc_id", "start") > F.col("head"), F.lit(False)))
+                    .select("doc_id", "start", F.size("hashes").alias("windows"), "repeat",
+                            F.when(~F.col("repeat"), F.col("hashes")).alias("hashes")), "judged-stretches")
+    whole = judged.filter("repeat").select(
+        "doc_id", F.col("start").alias("first"), (F.col("start") + F.col("windows") + LENGTH - 1).alias("last"))
+    windows = judged.filter("NOT repeat").select("doc_id", "start", F.posexplode("hashes").alias("step", "hash")) \
+        .select("hash", "doc_id", (F.col("start") + F.col("step")).alias("first"))
+    heads = small(stored(_shared(windows, "hash", "first"), "first-windows"))
+    return whole.unionByName(windows.join(heads, "hash").filter(F.struct("doc_id", "first") > F.col("head")).select(
+        "doc_id", "first", (F.col("first") + F.lit(LENGTH)).alias("last")))
 
 
-def by_crowd(segments: DataFrame, crowd: int) -> tuple[DataFrame, DataFrame | None]:
-    """``segments`` whose anchor at most ``crowd`` of them have, and the others, if there are any."""
-    # One anchor for more than ``crowd`` segments, so this is a small table.
-    crowded = stored(segments.groupBy("anchor").count().filter(F.col("count") > crowd).select("anchor"), "crowds")
-    if crowded.isEmpty():
-        return segments, None
-    return (segments.join(F.broadcast(crowded), "anchor", "left_anti"),
-            segments.join(F.broadcast(crowded), "anchor", "left_semi"))
+def crowded_anchors(segments: DataFrame, crowd: int) -> DataFrame:
+    """Anchors that more than ``crowd`` segments have: at most one for so many segments."""
+    return stored(segments.groupBy("anchor").count().filter(F.col("count") > crowd).select("anchor"), "crowds")
 
 
 def repeated_spans(documents: DataFrame, crowd: int = CROWD) -> DataFrame:
@@ -267,10 +319,12 @@ def repeated_spans(documents: DataFrame, crowd: int = CROWD) -> DataFrame:
                     .drop("content", "head", "mixed"), "segments")
     whole = judged.filter("repeat").select(
         "doc_id", F.col("start").alias("first"), (F.col("start") + F.col("windows") + LENGTH - 1).alias("last"))
-    few, many = by_crowd(judged.filter("NOT repeat"), crowd)
+    edges = judged.filter("NOT repeat")
+    crowded = crowded_anchors(edges, crowd)
+    few = edges.join(F.broadcast(crowded), "anchor", "left_anti")
     sorted_edges = _bytes_of(few, texts).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_edges, SPANS)
     spans = whole.unionByName(sorted_edges)
-    return spans if many is None else spans.unionByName(_covered_in_crowds(many, texts))
+    return spans if crowded.isEmpty() else spans.unionByName(_covered_in_crowds(crowded, texts))
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -284,31 +338,33 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def remove_repeats(documents: DataFrame, columns: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The given ``columns`` of each document with ``kept``, its remaining bytes, ``kept_text``, the
-    same without characters cut in half, and ``removed``, the byte ranges that went."""
+def remove_repeats(documents: DataFrame, columns: Sequence[str] = ("doc_id",),
+                   results: Sequence[str] = ("kept", "kept_text", "removed")) -> DataFrame:
+    """The given ``columns`` of each document and the chosen ``results``: ``kept``, its remaining bytes,
+    ``kept_text``, the same without characters cut in half, and ``removed``, the byte ranges that went."""
     # Numbered names keep the given columns apart from the others.
     numbered = [f"column_{k}" for k in range(len(columns))]
-    schema = StructType([*documents.select(*columns).toDF(*numbered).schema.fields, *StructType.fromDDL(REMOVED).fields])
+    schema = StructType([*documents.select(*columns).toDF(*numbered).schema.fields,
+                         *(field for field in StructType.fromDDL(REMOVED).fields if field.name in results)])
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                some, kept, removed = batch.slice(at, 500), [], []
-                for text, spans in zip(some["text"].to_pylist(), some["spans"].to_pylist()):
-                    data = (text or "").encode()
+            for at in range(0, len(batch), 200):
+                some, kept, removed = batch.slice(at, 200), [], []
+                for text, spans in zip(some["text"], some["spans"].to_pylist()):
+                    data = (text.as_py() or "").encode()
                     runs = merged([(s["first"], s["last"]) for s in spans or []])
                     edges = [0, *(x for run in runs for x in run), len(data)]
                     kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
                     removed.append([{"first": a, "last": b} for a, b in runs])
-                yield pa.record_batch([
-                    *some.columns[2:], pa.array(kept, pa.binary()),
-                    pa.array([x.decode("utf-8", "ignore") for x in kept], pa.string()),
-                    pa.array(removed, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))],
-                    schema.names)
+                made = {"kept": lambda: pa.array(kept, pa.binary()),
+                        "kept_text": lambda: pa.array([x.decode("utf-8", "ignore") for x in kept], pa.string()),
+                        "removed": lambda: pa.array(removed, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))}
+                yield pa.record_batch([*some.columns[2:], *(make() for name, make in made.items() if name in results)],
+                                      schema.names)
 
     spans = repeated_spans(documents).groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
     carried = [F.col(name).alias(number) for name, number in zip(columns, numbered)]
     return (documents.select("doc_id", "text", *carried).join(spans, "doc_id", "left")
             .select("text", "spans", *numbered).mapInArrow(remove, schema)
-            .toDF(*columns, "kept", "kept_text", "removed"))
+            .toDF(*columns, *schema.names[len(columns):]))

@@ -130,9 +130,7 @@ def test_repeats_around_a_line_that_many_documents_have(spark):
     kept = [bytes(b for k, b in enumerate(t.encode()) if k not in g) for t, g in zip(texts, gone)]
     assert kept == removed_by_brute_force(texts)
     segments = spark.createDataFrame([(k, k % 7 if k < 21 else 7) for k in range(60)], "doc_id long, anchor long")
-    few, many = repeated_text.by_crowd(segments, 10)
-    assert sorted(r.doc_id for r in few.collect()) == list(range(21))
-    assert sorted(r.doc_id for r in many.collect()) == list(range(21, 60))
+    assert [r.anchor for r in repeated_text.crowded_anchors(segments, 10).collect()] == [7]
 
 
 def test_repeats_over_pieces_of_a_long_text(spark, texts, monkeypatch):
