@@ -35,9 +35,14 @@ REPLIES = T.StructType([
 
 
 class Backend(Protocol):
-    def __call__(self, messages: list[dict], *, model: str, temperature: float,
-                 max_tokens: int) -> tuple[str, int | None, int | None]:
-        """Return the reply text and the prompt and completion token counts."""
+    def __call__(self, messages: list[dict], *, model: str, temperature: float, max_tokens: int,
+                 reply_format: str) -> tuple[str, int | None, int | None]:
+        """Return the reply text and the prompt and completion token counts. ``reply_format`` is what
+        the model must be held to, such as one JSON object."""
+
+
+#: The reply must be one JSON object.
+JSON_OBJECT = "json_object"
 
 
 def _partition_caller(backend_factory: Callable[[], Backend], model: str, temperature: float,
@@ -51,7 +56,8 @@ def _partition_caller(backend_factory: Callable[[], Backend], model: str, temper
                 started = dt.datetime.now(dt.timezone.utc)
                 try:
                     text, p_tokens, c_tokens = backend(
-                        chat, model=model, temperature=temperature, max_tokens=max_tokens
+                        chat, model=model, temperature=temperature, max_tokens=max_tokens,
+                        reply_format=JSON_OBJECT
                     )
                     out.append((sku, model, started, text, p_tokens, c_tokens, None))
                 except Exception as exc:

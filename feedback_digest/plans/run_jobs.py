@@ -411,4 +411,4 @@ def load_product_list(spark: SparkSession, folder: str, default_sku: str | None
     """Kept lines of the product-list file as (line_no, sku), in file order."""
     lines = product_list.read_product_lines(spark, tables.table_path(folder, "product_list"),
                                             default_sku)
-    return product_list.parse_product_lines(lines)
+    return product_list.parse_product_lines(lines).orderBy("line_no")
