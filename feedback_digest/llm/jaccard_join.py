@@ -10,7 +10,7 @@ are in that union. Tokens here are sampled: one min-hash of the set for each of
 functions. A large bucket is split into blocks and every pair of blocks is a task of its own.
 
 Every link is verified on the full sets. A pair at the threshold fails to meet in a bucket, or fails
-the bound, with a probability below 1e-7, and other pairs are less likely to.
+the bound, with a probability below 1e-6, and other pairs are less likely to.
 
 A document with fewer words than a shingle has its whole sequence as its only shingle. One without
 words, or null, has an empty set and is linked with nothing. Rows with equal ids are one document: they

@@ -14,7 +14,7 @@ class Rule(NamedTuple):
     label: str
     keyword: str      # the rule's regex is tried only on texts that contain it
     pattern: str
-    priority: int     # a detection inside one of higher priority is dropped
+    priority: int     # a detection inside one of higher priority, or a longer one of equal, is dropped
     confidence: float
 
 
@@ -71,7 +71,8 @@ SENTENCES = [
     ("proprietary", "confidential", r"proprietary and confidential"),
     ("proprietary", "unauthori", r"unauthori[sz]ed (?:copying|reproduction|distribution)"),
     ("proprietary", "not for", r"not for (?:redistribution|resale)"),
-    ("reserved", "rights reserved", r"(?:all|some|no) rights reserved"),
+    ("reserved", "rights reserved", r"(?:all|some) rights reserved"),
+    ("public-domain", "rights reserved", r"no rights reserved"),
 ]
 
 
@@ -81,11 +82,13 @@ def build_rules() -> list[Rule]:
     for label, key, name, versions in LICENCES:
         for version in versions:
             named = f"{label}-{version.replace(' clause', '-clause').replace(' ', '.')}"
-            full = rf"{name} (?:version |v ?)?{version}"
+            full = rf"{name}(?: version | ?v ?| ?){version}"
             rules.append(Rule(named, key, rf"(?:licensed|released|distributed) under (?:the |a )?{full}", 4, 1.0))
             rules.append(Rule(named, key, full, 3, 0.9))
         rules.append(Rule(label, key, rf"(?:licensed|released|distributed) under (?:the |a )?{name}", 3, 0.9))
         rules.append(Rule(label, key, rf"spdx licen[cs]e identifier {name}", 4, 1.0))
         if label not in ("mit", "isc", "artistic"):  # words that mean other things without a context
             rules.append(Rule(label, key, name, 1, 0.6))
+        elif label != "artistic":
+            rules.append(Rule(label, key, rf"{label}(?: x11)? licen[cs]e", 1, 0.8))
     return rules

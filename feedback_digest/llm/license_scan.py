@@ -1,9 +1,9 @@
 """Licences that a text names or grants, found by ordered signature rules.
 
 A text is normalised to lower-case words with single spaces. Keywords decide which of the rules are
-tried on it. Every match of a rule is an interval of word numbers; a match that lies inside a longer
-or equal one of higher priority is dropped, so "apache license version 2 0" is not also reported as
-a plain mention of Apache. The three base phrases are counted apart and never dropped.
+tried on it. Every match of a rule is an interval of word numbers; a match is dropped if it lies inside
+one of higher priority or inside a longer one of equal priority, so "lesser general public license 2 1"
+is not also reported as version 2 or as the plain GPL's rule. The three base phrases are counted apart and never dropped.
 
 All of it is SQL expressions within one row: no shuffle, and equal rows give equal results. A null
 text is an empty one: no words, no labels, score 0.
@@ -77,10 +77,14 @@ def _detections(words: Column, rules: Sequence[Rule]) -> Column:
 
 
 def _kept(found: Column) -> Column:
-    """Detections that no other one of higher priority contains."""
+    """Detections that no other one of higher priority, and no longer one of equal priority, contains."""
+    def length(place: Column) -> Column:
+        return place["last"] - place["first"]
+
     return F.filter(found, lambda own: ~F.exists(found, lambda other: (
         (other["first"] <= own["first"]) & (other["last"] >= own["last"])
-        & (other["priority"] > own["priority"]))))
+        & ((other["priority"] > own["priority"])
+           | ((other["priority"] == own["priority"]) & (length(other) > length(own)))))))
 
 
 def _labels(labels: Column) -> Column:
