@@ -64,9 +64,9 @@ def recorded_source(spark: SparkSession, folder: str, run_id: str) -> ReplySourc
     return lambda reqs: inference.recorded_replies(reqs, calls, run_id)
 
 
-def backend_source(backend_factory, model: str, concurrency: int = 8) -> ReplySource:
-    return lambda reqs: inference.run_inference(reqs, backend_factory, model,
-                                                concurrency=concurrency)
+def backend_source(backend_factory, model: str, **limits) -> ReplySource:
+    """A live model; ``limits`` and the call log as in :func:`feedback_digest.operators.inference.run_inference`."""
+    return lambda reqs: inference.run_inference(reqs, backend_factory, model, **limits)
 
 
 @dataclass

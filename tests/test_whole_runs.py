@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,6 +47,52 @@ def test_failed_call_keeps_its_whole_message(spark):
     assert inference.run_inference(requests, factory, "m").first().error == f"ValueError: {message}"
 
 
+MESSAGES = "sku string, messages array<struct<role:string,content:string>>"
+
+
+def test_calls_interrupted_halfway_are_not_paid_for_again(spark, tmp_path):
+    """The made-up model kills its worker at the 13th call; the job is then started again."""
+    calls, log = tmp_path / "calls", str(tmp_path / "log")
+    calls.mkdir()
+
+    def factory(deadly):
+        def backend(messages, **settings):
+            if deadly and len(os.listdir(calls)) >= 12:
+                os._exit(1)
+            (calls / f"{messages[0]['content']}-{os.urandom(4).hex()}").touch()
+            if messages[0]["content"] == "3":
+                raise TimeoutError("made-up")
+            return f"re {messages[0]['content']}", 7, None
+        return backend
+
+    requests = spark.createDataFrame([(f"p{k}", [{"role": "user", "content": str(k)}]) for k in range(40)], MESSAGES)
+    with pytest.raises(Exception):
+        inference.run_inference(requests, lambda: factory(True), "m", concurrency=2, per_task=2, call_log=log).collect()
+    got = inference.run_inference(requests, lambda: factory(False), "m", concurrency=2, per_task=2, call_log=log).collect()
+    assert {r.sku: r.reply_text for r in got} == {f"p{k}": None if k == 3 else f"re {k}" for k in range(40)}
+    assert [r.error for r in got if r.error] == ["TimeoutError: made-up"]
+    assert all((r.prompt_tokens, r.completion_tokens) == ((None, None) if r.error else (7, None)) for r in got)
+    assert 40 <= len(os.listdir(calls)) <= 42
+
+
+def test_calls_keep_to_their_limits(spark, tmp_path):
+    def factory():
+        def backend(messages, **settings):
+            start = time.time()
+            time.sleep(0.3)
+            (tmp_path / f"{start} {time.time()}").touch()
+            return "{}", 1, 1
+        return backend
+
+    requests = spark.createDataFrame([(str(k), [{"role": "user", "content": "hi"}]) for k in range(24)], MESSAGES)
+    inference.run_inference(requests, factory, "m", concurrency=6, per_task=3, per_minute=600).collect()
+    spans = sorted(tuple(map(float, name.split())) for name in os.listdir(tmp_path))
+    open_at_once = [sum(a <= start < b for a, b in spans) for start, _ in spans]
+    assert len(spans) == 24 and 1 < max(open_at_once) <= 6
+    # Two tasks with half of the rate each: 0.2 seconds between the calls of one task.
+    assert spans[-1][0] - spans[0][0] > 0.19 * (24 / 2 - 1)
+
+
 @pytest.fixture()
 def folder(spark, tmp_path):
     """Three listed products with reviews, one without; the stopped run had answered A."""
