@@ -35,13 +35,14 @@ def sample_stats() -> list[Column]:
 
 
 def digests_from_sample(sample: DataFrame, minimum: int = DEFAULTS.minimum_sample,
-                        separator: str = DEFAULTS.comment_separator) -> DataFrame:
-    """Join each product's sampled comments and compute its statistics in one aggregate."""
+                        separator: str = DEFAULTS.comment_separator, keys: tuple[str, ...] = ("sku",)) -> DataFrame:
+    """Join each product's sampled comments and compute its statistics in one aggregate. Other ``keys``
+    than the product tell several samples apart."""
     return (
-        sample.groupBy("sku")
+        sample.groupBy(*keys)
         .agg(joined_comments(separator).alias("all_comments"), *sample_stats())
         .filter(F.col("total_reviews") >= minimum)
-        .select("sku", "all_comments", "avg_rating", "total_reviews", "period_start", "period_end")
+        .select(*keys, "all_comments", "avg_rating", "total_reviews", "period_start", "period_end")
     )
 
 

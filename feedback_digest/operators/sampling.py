@@ -63,12 +63,12 @@ def stratum_quotas(eligible: DataFrame, fraction: Decimal = DEFAULTS.sample_frac
     )
 
 
-def _day_offsets(eligible: DataFrame, stratum_limit) -> DataFrame:
-    """Per (product, rating, date): how many reviews of the stratum are newer (``before``) and the
-    stratum's limit. Only dates that can still hold a kept review are returned."""
-    days = eligible.groupBy(*DAY_GROUP).agg(F.count(F.lit(1)).alias("day_n"))
-    newest_first = Window.partitionBy(*STRATUM).orderBy(F.desc("_day"))
-    whole = Window.partitionBy(*STRATUM)
+def _kept_days(days: DataFrame, stratum: list[str], stratum_limit) -> DataFrame:
+    """From the reviews per day of each stratum (``day_n``): how many reviews of the stratum are newer
+    than the day (``before``), the stratum's size and its limit. Only days that can still hold a kept
+    review are returned."""
+    newest_first = Window.partitionBy(*stratum).orderBy(F.desc("_day"))
+    whole = Window.partitionBy(*stratum)
     days = (
         days.withColumn(
             "before",
@@ -80,16 +80,12 @@ def _day_offsets(eligible: DataFrame, stratum_limit) -> DataFrame:
         .withColumn("n", F.sum("day_n").over(whole).cast("long"))
         .withColumn("quota", stratum_limit(F.col("n")))
     )
-    return days.filter(F.col("before") < F.col("quota")).select(*DAY_GROUP, "before", "n", "quota")
+    return days.filter(F.col("before") < F.col("quota")).select(*stratum, "_day", "before", "n", "quota")
 
 
-def _ranked_sample(eligible: DataFrame, stratum_limit, size_column: str | None = None) -> DataFrame:
-    eligible = _with_day(eligible)
-    days = _day_offsets(eligible, stratum_limit)
-    days = days.withColumnRenamed("n", size_column) if size_column else days.drop("n")
-    joined = eligible.join(days, DAY_GROUP).select(
-        *eligible.columns, *(c for c in days.columns if c not in DAY_GROUP))
-    same_day = Window.partitionBy(*DAY_GROUP).orderBy("review_id")
+def _newest(joined: DataFrame, stratum: list[str]) -> DataFrame:
+    """Reviews of kept days, each with its rank in the stratum, up to the stratum's limit."""
+    same_day = Window.partitionBy(*stratum, "_day").orderBy("review_id")
     return (
         joined.withColumn(
             "recency_rank", (F.col("before") + F.row_number().over(same_day)).cast("long")
@@ -99,6 +95,15 @@ def _ranked_sample(eligible: DataFrame, stratum_limit, size_column: str | None =
     )
 
 
+def _ranked_sample(eligible: DataFrame, stratum_limit, size_column: str | None = None) -> DataFrame:
+    eligible = _with_day(eligible)
+    days = _kept_days(eligible.groupBy(*DAY_GROUP).agg(F.count(F.lit(1)).alias("day_n")), STRATUM, stratum_limit)
+    days = days.withColumnRenamed("n", size_column) if size_column else days.drop("n")
+    joined = eligible.join(days, DAY_GROUP).select(
+        *eligible.columns, *(c for c in days.columns if c not in DAY_GROUP))
+    return _newest(joined, STRATUM)
+
+
 def proportional_sample(eligible: DataFrame, fraction: Decimal = DEFAULTS.sample_fraction,
                         floor: int = DEFAULTS.stratum_floor, size_column: str | None = None) -> DataFrame:
     """The newest ``quota`` reviews of each stratum, with ``recency_rank``, ``quota`` and, if
@@ -106,6 +111,32 @@ def proportional_sample(eligible: DataFrame, fraction: Decimal = DEFAULTS.sample
     return _ranked_sample(eligible, lambda n: quota(n, fraction, floor), size_column)
 
 
+def proportional_samples_at(versions: DataFrame, moments: list[Column], fraction: Decimal = DEFAULTS.sample_fraction,
+                            floor: int = DEFAULTS.stratum_floor) -> DataFrame:
+    """The proportional sample as it would have been at each of several instants, in one pass.
+
+    ``versions`` holds every version of the reviews with ``ingested_at`` and ``valid_to``, when the next
+    version arrived. Only what arrived before an instant was known then. ``moment`` in the result is the
+    place of the instant in ``moments``, which must ascend.
+
+    A version is current over a run of instants, so days are counted per run first and repeated for each
+    instant as counts. Reviews themselves are repeated only for the instants whose sample may hold them."""
+    def passed(at: str) -> Column:
+        return F.size(F.filter(F.array(*moments), lambda moment: moment <= F.col(at)))
+
+    spans = _with_day(versions.filter(F.col("ingested_at").isNotNull())).withColumns({
+        "_first": passed("ingested_at"),
+        "_end": F.when(F.col("valid_to").isNull(), F.lit(len(moments))).otherwise(passed("valid_to")),
+    }).filter("_first < _end").drop("valid_to")
+    days = (spans.groupBy(*DAY_GROUP, "_first", "_end").agg(F.count(F.lit(1)).alias("day_n"))
+            .withColumn("moment", F.explode(F.sequence("_first", F.col("_end") - 1)))
+            .groupBy("moment", *DAY_GROUP).agg(F.sum("day_n").alias("day_n")))
+    stratum = ["moment", *STRATUM]
+    kept = _kept_days(days, stratum, lambda n: quota(n, fraction, floor)).drop("n")
+    joined = spans.join(kept, DAY_GROUP).filter("moment >= _first AND moment < _end").drop("_first", "_end")
+    return _newest(joined, stratum)
+
+
 def admitted_by_trust(eligible: DataFrame, trust: DataFrame, seed: int) -> DataFrame:
     """Reviews admitted independently, each with its account's ``trust`` as probability.
 

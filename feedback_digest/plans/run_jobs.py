@@ -10,10 +10,8 @@ of an earlier run (:func:`feedback_digest.operators.inference.recorded_replies`)
 from __future__ import annotations
 
 import datetime as dt
-import functools
 import os
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -21,12 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedback_digest import session
-from feedback_digest.functions.time import utc_timestamp_literal
+from feedback_digest.functions.time import utc_timestamp_literal, wall_clock_literal
 from feedback_digest.operators import digests, full_sample, inference, replies, requests, reviews, runs, sampling
 from feedback_digest.operators import summaries as summary_ops
 from feedback_digest.plans.digest_jobs import eligible_reviews
 from feedback_digest.settings import DEFAULTS
-from feedback_digest.sources import product_list, tables
+from feedback_digest.sources import product_list, review_store, tables
 
 UTC = dt.timezone.utc
 RUN_0130 = "run-2024-01-30"
@@ -325,35 +323,33 @@ def finish_stopped_run(spark: SparkSession, folder: str) -> DataFrame:
 EXTRACTIVE_MODEL = "extractive"
 
 
-def extractive_rows(spark: SparkSession, eligible: DataFrame, stop_terms: DataFrame, products: DataFrame,
-                    run_time: dt.datetime, work_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Summary rows of the listed products with every analysis field from text statistics of the
-    sample; also the sample's sizes and the fields.
+def extractive_analysis(spark: SparkSession, sample: DataFrame, stop_terms: DataFrame, work_dir: str,
+                        keys: tuple[str, ...] = ("sku",)) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Digests of a sample, its sizes, and every analysis field from text statistics in place of a reply.
 
-    Term statistics are taken over the whole catalogue's digests (a term's rarity is judged against
-    every product), and the summary rows are then restricted to the listed products. The sample,
-    the analysis fields and the rows are written under ``work_dir`` once; what follows are separate
-    actions that would otherwise each recompute them from the feed."""
+    Term statistics are taken over the whole catalogue's digests: a term's rarity is judged against
+    every product, listed or not. The sample and the fields are written under ``work_dir`` once; what
+    follows are separate actions that would otherwise each recompute them from the feed."""
     from feedback_digest.operators import extractive
 
-    sample = _materialise(spark, sampling.proportional_sample(eligible), os.path.join(work_dir, "sample"))
-    sizes = sample.groupBy("sku").agg(F.count(F.lit(1)).alias("sample_size"))
-    supported = sizes.filter(F.col("sample_size") >= DEFAULTS.minimum_sample).select("sku")
-    digest_rows = digests.digests_from_sample(sample)
-    fields = extractive.analysis_fields(digest_rows, sample.join(supported, "sku", "left_semi"),
-                                        stop_terms)
+    sample = _materialise(spark, sample, os.path.join(work_dir, "sample"))
+    sizes = sample.groupBy(*keys).agg(F.count(F.lit(1)).alias("sample_size"))
+    supported = sizes.filter(F.col("sample_size") >= DEFAULTS.minimum_sample).select(*keys)
+    digest_rows = digests.digests_from_sample(sample, keys=keys)
+    fields = extractive.analysis_fields(digest_rows, sample.join(supported, [*keys], "left_semi"),
+                                        stop_terms, keys=keys)
     fields = _materialise(spark, fields, os.path.join(work_dir, "fields"))
-    priced = fields.withColumn("status", F.lit("ok")).withColumn(
-        "model", F.lit(EXTRACTIVE_MODEL)).withColumn("cost", F.lit(0.0))
-    rows = runs.summary_rows(digest_rows.join(products, "sku", "left_semi"), priced, run_time)
-    return _materialise(spark, rows, os.path.join(work_dir, "rows")), sizes, priced
+    return digest_rows, sizes, fields.withColumns(
+        {"status": F.lit("ok"), "model": F.lit(EXTRACTIVE_MODEL), "cost": F.lit(0.0)})
 
 
 def extractive_run(spark: SparkSession, folder: str, products: DataFrame, run_time: dt.datetime,
                    run_id: str, summaries_path: str, audit_path: str, work_dir: str) -> RunResult:
     """The run without a model."""
-    rows, sizes, priced = extractive_rows(spark, eligible_reviews(spark, folder), tables.read_stop_terms(spark, folder),
-                                          products, run_time, work_dir)
+    digest_rows, sizes, priced = extractive_analysis(spark, sampling.proportional_sample(eligible_reviews(spark, folder)),
+                                                     tables.read_stop_terms(spark, folder), work_dir)
+    rows = _materialise(spark, runs.summary_rows(digest_rows.join(products, "sku", "left_semi"), priced, run_time),
+                        os.path.join(work_dir, "rows"))
     rejected = runs.append_summaries(rows, summaries_path)
     table = runs.read_summaries(spark, summaries_path)
     day = runs.run_date(run_time)
@@ -383,27 +379,25 @@ def month_ends(first: dt.date, last: dt.date) -> list[dt.date]:
 
 
 def backfill_monthly_summaries(spark: SparkSession, folder: str, first: dt.date = dt.date(2022, 2, 28),
-                               last: dt.date = dt.date(2023, 12, 31), at_once: int = 4) -> DataFrame:
+                               last: dt.date = dt.date(2023, 12, 31)) -> DataFrame:
     """The summary without a model that each listed product would have had at every month's end.
 
     A month sees only the reviews that had arrived by then, so versions, quotas and term scores are
-    those of the time. Months are independent and ``at_once`` of them run side by side; all their rows
-    are appended together, so a failed backfill leaves no part of itself in the table."""
+    those of the time. Each version of a review counts from its arrival until that of the next one, so
+    all months come out of one pass over the reviews and are appended together."""
     work = session.new_work_dir(spark, "backfill")
-    feed, stop_terms = tables.read_reviews(spark, folder), tables.read_stop_terms(spark, folder)
-    products = _materialise(spark, listed(spark, folder), os.path.join(work, "products"))
-
-    def month(day: dt.date) -> DataFrame:
-        after = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), UTC)
-        known = feed.filter(F.col("ingested_at") < utc_timestamp_literal(after))
-        rows, _, _ = extractive_rows(spark, reviews.commented(reviews.current_reviews(known)), stop_terms, products,
-                                     after, os.path.join(work, day.isoformat()))
-        return rows.withColumn("summary_date", F.lit(day))
-
-    with ThreadPoolExecutor(at_once) as pool:
-        months = list(pool.map(month, month_ends(first, last)))
+    days = month_ends(first, last)
+    after = [dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), UTC) for day in days]
+    known = reviews.commented(review_store.versions(spark, folder)).select(*reviews.REVIEW_COLUMNS, "valid_to")
+    keys = ("moment", "sku")
+    digest_rows, _, priced = extractive_analysis(
+        spark, sampling.proportional_samples_at(known, [utc_timestamp_literal(at) for at in after]),
+        tables.read_stop_terms(spark, folder), work, keys)
+    rows = runs.dated_summary_rows(
+        digest_rows.join(listed(spark, folder), "sku", "left_semi"), priced, [*keys],
+        F.array(*map(F.lit, days))[F.col("moment")], F.array(*map(wall_clock_literal, after))[F.col("moment")])
     path = os.path.join(work, "summaries")
-    runs.append_summaries(functools.reduce(DataFrame.unionByName, months), path)
+    runs.append_summaries(rows, path)
     return runs.read_summaries(spark, path)
 
 
