@@ -4,12 +4,14 @@ Terms are a text's words and the beginnings of words, which catch a stem with en
 training. A factorisation machine weighs each term and, by the product of two short vectors, each
 pair of terms, so it learns that an insult beside a group's name is worse than either alone.
 
-Training takes a bounded sample of labelled texts. Only terms whose link with the label can't be
-chance enter the model; they are found by counting all terms of the sample. A term's input is its
-log odds ratio, so rare and common terms start on one scale. All texts are scored whole.
-
-A null or empty text has no terms and gets the score of the bias alone. Without labelled rows of
-both kinds every score is 0.
+Training takes a bounded sample of labelled texts. Two kinds of terms enter the model: those whose own
+link with the label can't be chance, and common words that are linked with it beside another word, though
+they may be neutral alone. Both are found by counting over the whole sample. A term's input is its log
+odds ratio, so rare and common terms start on one scale, or 1 where that ratio says little. All texts are
+scored whole.
+
+A null or empty text has no terms and gets the score of the bias alone. Repeated rows each get a score.
+Without labelled rows of both kinds every score is 0.
 """
 
 from __future__ import annotations
@@ -31,9 +33,10 @@ PREFIXES = (4, 5, 6, 7, 8)
 BUCKET_BITS = 20
 #: Bits of a term's number: its bucket, and whether it is a word or which beginning.
 TERM_BITS = BUCKET_BITS + 3
-MAX_TERMS = 2048
-#: Least rows with a term, and least log-likelihood ratio of term and label.
+#: Least rows with a term or a pair, and least log-likelihood ratio of either and the label.
 MIN_ROWS, MIN_RATIO = 8, 30.0
+#: Least share of the sample's texts with a word for its pairs to be counted.
+COMMON = 0.02
 FACTORS, EPOCHS, BATCH, RATE, DECAY = 8, 15, 512, 0.1, 1e-4
 
 
@@ -72,8 +75,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                   ["term", "n", "hits"])
 
 
-def _informative_terms(sample: DataFrame, rows: int, hits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that tell most about the label, and their log odds ratios."""
+def _candidate_terms(sample: DataFrame, rows: int, hits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Terms that tell of the label alone and all common words: number, log odds ratio, and whether the
+    term tells of the label alone."""
     def part(seen, all_seen, share):
         return F.when(seen > 0, seen * F.log(seen / (all_seen * F.lit(share)))).otherwise(0.0)
 
@@ -82,17 +86,47 @@ def _informative_terms(sample: DataFrame, rows: int, hits: int) -> tuple[np.ndar
     ratio = 2 * (part(y, n, share) + part(n - y, n, 1 - share)
                  + part(hits - y, rows - n, share) + part((rows - n) - (hits - y), rows - n, 1 - share))
     odds = F.log((y + 0.5) / (n - y + 0.5)) - F.log((hits - y + 0.5) / ((rows - n) - (hits - y) + 0.5))
+    common = (F.col("term") < 1 << BUCKET_BITS) & (n >= COMMON * rows)
     found = (sample.mapInArrow(_count, "term int, n long, hits long").groupBy("term")
              .agg(F.sum("n").alias("n"), F.sum("hits").alias("hits")).filter(n >= MIN_ROWS)
-             .select("term", ratio.alias("ratio"), odds.alias("odds")).filter(F.col("ratio") >= MIN_RATIO)
-             .orderBy(F.desc("ratio"), "term").limit(MAX_TERMS).collect())
+             .select("term", odds.alias("odds"), (ratio >= MIN_RATIO).alias("alone"), common.alias("common"))
+             .filter("alone OR common").collect())
     found.sort()
-    return np.array([r.term for r in found], np.int32), np.array([r.odds for r in found], np.float32)
+    return (np.array([r.term for r in found], np.int32), np.array([r.odds for r in found], np.float32),
+            np.array([r.alone for r in found], bool))
+
+
+def _telling_in_pairs(x: list[np.ndarray], label: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Which of ``words`` (places of terms) have a partner beside which texts bear the label more or less
+    often than the two words' own odds add up to."""
+    place = np.full(int(words.max(initial=-1)) + 1, -1)
+    place[words] = np.arange(len(words))
+    both = np.zeros((2, len(words), len(words)), np.float32)  # texts with both words, and those with the label
+    for k in range(0, len(x), BATCH):
+        dense = np.zeros((len(x[k:k + BATCH]), len(words)), np.float32)
+        for row, terms in enumerate(x[k:k + BATCH]):
+            own = place[terms[terms < len(place)]]
+            dense[row, own[own >= 0]] = 1
+        both[0] += dense.T @ dense
+        marked = dense[label[k:k + BATCH] > 0]
+        both[1] += marked.T @ marked
+    found = np.zeros(len(words), bool)
+    alone = np.log((np.diagonal(both[1]) + 0.5) / (np.diagonal(both[0]) - np.diagonal(both[1]) + 0.5))
+    base = np.log(label.sum() / (len(label) - label.sum()))
+    for i in range(len(words)):
+        n, y = both[0, i].astype(float), both[1, i].astype(float)
+        expected = 1 / (1 + np.exp(-np.clip(alone[i] + alone - base, -30, 30)))
+        ratio = 2 * (y * np.log(np.maximum(y, 1e-9) / np.maximum(n * expected, 1e-9))
+                     + (n - y) * np.log(np.maximum(n - y, 1e-9) / np.maximum(n * (1 - expected), 1e-9)))
+        partners = (ratio >= MIN_RATIO) & (n >= MIN_ROWS)
+        partners[i] = False
+        found |= partners
+    return found
 
 
 def _positions(terms: np.ndarray) -> np.ndarray:
     """For each bucket its place among ``terms``, or -1."""
-    table = np.full(1 << TERM_BITS, -1, np.int16)
+    table = np.full(1 << TERM_BITS, -1, np.int32)
     table[terms] = np.arange(len(terms))
     return table
 
@@ -141,22 +175,28 @@ def fit(documents: DataFrame, labels: DataFrame, label: str, sample_rows: int =
     rows, hits = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     if not 0 < hits < rows:
         return None
-    terms, inputs = _informative_terms(sample, rows, hits)
+    terms, odds, alone = _candidate_terms(sample, rows, hits)
     table = _positions(terms)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in text_blocks(batch["text"]):
                 text, place = _inputs(data, offsets, table)
-                cuts = np.searchsorted(text, np.arange(last - first + 1)).astype(np.int32)
-                yield pa.record_batch([batch["label"].slice(first, last - first),
-                                       pa.ListArray.from_arrays(cuts, pa.array(place.astype(np.int32)))],
+                cuts = np.searchsorted(text, np.arange(1, last - first))
+                own = [part.tobytes() for part in np.split(place, cuts)]
+                yield pa.record_batch([batch["label"].slice(first, last - first), pa.array(own, pa.binary())],
                                       ["label", "terms"])
 
-    data = sorted((r.label, tuple(r.terms))
-                  for r in sample.mapInArrow(vectors, "label int, terms array<int>").collect())
-    x = [np.array(r[1], np.int64) for r in data]
-    return Model(terms, inputs, *_train(x, np.array([r[0] for r in data], np.float32), inputs))
+    data = sorted((r.label, bytes(r.terms)) for r in sample.mapInArrow(vectors, "label int, terms binary").collect())
+    x = [np.frombuffer(own, np.int32) for _, own in data]
+    label = np.array([mark for mark, _ in data], np.float32)
+    words = np.flatnonzero(terms < 1 << BUCKET_BITS)
+    use = alone.copy()
+    use[words] |= _telling_in_pairs(x, label, words)
+    place = np.where(use, np.cumsum(use) - 1, -1)
+    x = [own[own >= 0] for own in (place[terms_of] for terms_of in x)]
+    inputs = np.where(np.abs(odds) < 1, np.float32(1), odds)[use]
+    return Model(terms[use], inputs, *_train(x, label, inputs))
 
 
 def score(documents: DataFrame, model: Model | None) -> DataFrame:

@@ -237,6 +237,19 @@ def test_toxicity_learns_words_and_stems(spark):
     assert got[600] >= 0.7 > max(got[601], got[602])
 
 
+def test_toxicity_learns_pairs_of_neutral_words(spark):
+    """Made-up words: a text is marked if it has both or neither of two, so each alone tells nothing."""
+    rng = random.Random(12)
+    words = [f"{a}{b}" for a in ("ka", "lo", "mi", "tu") for b in ("ra", "ne", "so", "vi", "pe")]
+    pairs = [(rng.random() < 0.5, rng.random() < 0.5) for _ in range(3000)]
+    texts = [f"{sentence(rng, words, 12)} {'brusk' * a} {sentence(rng, words, 4)} {'velmar' * b}" for a, b in pairs]
+    labels = spark.createDataFrame([(k, int(a == b)) for k, (a, b) in enumerate(pairs) if k % 3], "doc_id long, toxic int")
+    docs = table(spark, texts)
+    got = {r.doc_id: r.score for r in toxicity.score(docs, toxicity.fit(docs, labels, "toxic")).collect()}
+    held_out = range(0, 3000, 3)
+    assert sum((got[k] >= 0.5) == (pairs[k][0] == pairs[k][1]) for k in held_out) > 0.95 * len(held_out)
+
+
 def test_benchmark_items_are_found(spark):
     rng = random.Random(6)
     words = ["".join(rng.choice("abcdefghij") for _ in range(5)) for _ in range(3000)]
