@@ -36,11 +36,24 @@ def sample_stats() -> list[Column]:
 
 def digests_from_sample(sample: DataFrame, minimum: int = DEFAULTS.minimum_sample,
                         separator: str = DEFAULTS.comment_separator, keys: tuple[str, ...] = ("sku",)) -> DataFrame:
-    """Join each product's sampled comments and compute its statistics in one aggregate. Other ``keys``
-    than the product tell several samples apart."""
+    """Join each product's sampled comments and compute its statistics. Other ``keys`` than the product
+    tell several samples apart.
+
+    Comments are joined day by day, then the days. A product may hold a large share of all reviews; what
+    is sorted at once is then one day's comments or the product's days, never all of its comments."""
+    days = sample.groupBy(*keys, "review_date").agg(
+        F.expr(f"listagg(comment, {_sql_string(separator)}) WITHIN GROUP (ORDER BY review_id)").alias("_comments"),
+        F.sum(F.col("rating").cast("double")).alias("_ratings"), F.count(F.lit(1)).alias("_reviews"))
     return (
-        sample.groupBy(*keys)
-        .agg(joined_comments(separator).alias("all_comments"), *sample_stats())
+        days.groupBy(*keys)
+        .agg(
+            F.expr(f"listagg(_comments, {_sql_string(separator)}) WITHIN GROUP (ORDER BY review_date DESC NULLS LAST)")
+            .alias("all_comments"),
+            (F.sum("_ratings") / F.sum("_reviews")).alias("avg_rating"),
+            F.sum("_reviews").alias("total_reviews"),
+            F.min("review_date").alias("period_start"),
+            F.max("review_date").alias("period_end"),
+        )
         .filter(F.col("total_reviews") >= minimum)
         .select(*keys, "all_comments", "avg_rating", "total_reviews", "period_start", "period_end")
     )
