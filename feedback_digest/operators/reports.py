@@ -6,6 +6,8 @@ deliveries themselves. Each is one or two aggregations; none sorts a whole table
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -291,10 +293,15 @@ def low_rating_spikes(current: DataFrame, weeks_back: int = 8, min_low: int = 5,
 
 
 def approx_distinct_reviewers(current: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct reviewers per product, next to the exact review count."""
+    """HyperLogLog estimate of distinct reviewers per product, next to the exact review count. ``rsd`` is the
+    relative standard deviation of the estimate.
+
+    Most products have few reviewers. A sketch starts as a short list of hashes and takes its full size only
+    for products with many, where a fixed buffer would take it for each product of a task."""
+    registers = math.ceil(2 * math.log2(1.04 / rsd))
     return with_sku(current).groupBy("sku").agg(
         F.count(F.lit(1)).alias("reviews"),
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("reviewers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", registers)).cast("double").alias("reviewers"),
     )
 
 
