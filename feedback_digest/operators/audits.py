@@ -12,15 +12,23 @@ from pyspark.sql import functions as F
 from feedback_digest.operators.sampling import quota
 
 
+#: Tasks that share the reviews of a product while they are counted.
+PARTS = 16
+
+
 def samples_as_of(versions: DataFrame, moments: DataFrame) -> DataFrame:
     """Size, mean rating and oldest and newest date of each product's proportional sample at given
     moments: one row for each (sku, moment) with a sample.
 
     ``versions`` holds reviews with the period in which each version was current (``ingested_at``,
-    ``valid_to``); ``moments`` holds (sku, moment).
+    ``valid_to``); ``moments`` holds (sku, moment). A product's reviews are counted in ``PARTS`` parts, as one
+    product may hold a large share of all reviews; only counts by day are brought together.
     """
-    asked = moments.groupBy("sku").agg(F.collect_set("moment").alias("moments"))
-    known = versions.filter("rating IS NOT NULL AND comment IS NOT NULL").join(asked, "sku").withColumn(
+    asked = moments.groupBy("sku").agg(F.collect_set("moment").alias("moments")) \
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    part = F.pmod(F.xxhash64("review_id"), F.lit(PARTS)).cast("int")
+    known = versions.filter("rating IS NOT NULL AND comment IS NOT NULL").withColumn("part", part) \
+        .join(asked, ["sku", "part"]).withColumn(
         "moment", F.explode(F.filter("moments", lambda at: (F.col("ingested_at") <= at)
                                      & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))))
     days = known.groupBy("sku", "moment", "rating", "review_date").agg(F.count("*").alias("n"))
